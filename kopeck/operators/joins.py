@@ -1,0 +1,24 @@
+"""Join helpers that keep large joins shuffle-friendly.
+
+A side is broadcast only after a bounded count proves it small; otherwise
+the planner keeps its shuffle join (and adaptive execution may still turn it
+into a broadcast at run time from real sizes).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
+
+    The count stops after ``max_rows + 1`` rows, so checking a large side
+    costs little.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
