@@ -18,6 +18,7 @@ from kopeck.contracts import CONTRACTS, DETAIL_TABLES, EXTRACT_TARGETS, F101_COL
 from kopeck.functions.calendar import as_date, month_end, month_start, months_between
 from kopeck.operators import extracts as ex
 from kopeck.functions.text import parse_date_rule, trimmed
+from kopeck.operators.categories import attach_counts, category_counts, folded_counts
 from kopeck.operators.quality import approx_cardinality, missing_references, profile, repeated_keys, required_and_length
 from kopeck.operators.upserts import changes_by_month, classify_changes
 from kopeck.operators.validity import rows_valid_on
@@ -27,6 +28,7 @@ from kopeck.plans.loads import LoadResult
 from kopeck.plans.marts import store_form101, store_turnover
 from kopeck.plans.turnover import daily_turnover, postings_in_roubles as _postings_in_roubles
 from kopeck.session import new_run_folder, unique_name
+from kopeck.sources.delimited import read_text_csv, write_single_csv
 from kopeck.sources.tables import TableFolder
 from kopeck.sources.warehouse import Warehouse
 
@@ -406,3 +408,101 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --------------------------------------------------------------- categories
+def discipline_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Athlete entries per discipline as written, saved as Parquet and read back."""
+    folder = new_run_folder(spark, "discipline_counts")
+    category_counts(TableFolder(spark, sf_dir).athletes, "Discipline").write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def lookup_category_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lookup rows with the counts of every matching lower-cased spelling (0 without one)."""
+    t = TableFolder(spark, sf_dir)
+    counts = discipline_counts(spark, sf_dir)
+    folder = new_run_folder(spark, "lookup_counts")
+    attach_counts(t.disciplines, counts, "discipline", "Discipline").write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def discipline_counts_folded(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per lookup row, counting athletes with case folded before counting."""
+    t = TableFolder(spark, sf_dir)
+    return folded_counts(t.disciplines, t.athletes, "discipline", "Discipline")
+
+
+def discipline_lookup_tsv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lookup list saved as one tab-separated file with a header, and read back."""
+    folder = new_run_folder(spark, "disciplines_tsv")
+    write_single_csv(TableFolder(spark, sf_dir).disciplines, folder, sep="\t")
+    return read_text_csv(spark, folder, sep="\t", schema="row_id bigint, discipline string, season string", keep_empty=True)
+
+
+# ---------------------------------------------------------------- transfers
+def f101_export_csv(spark: SparkSession, sf_dir: str, d: str | dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Form 101 exported to one headed CSV file, read back as text."""
+    from kopeck.plans.audit import AuditLog
+    from kopeck.plans.transfer import export_csv, read_export
+
+    rows = f101_report(spark, sf_dir, d)
+    folder = new_run_folder(spark, "f101_export")
+    wh = new_warehouse(spark)
+    export_csv(rows, folder, AuditLog(wh))
+    return read_export(spark, folder)
+
+
+def f101_import_copy(spark: SparkSession, sf_dir: str, d: str | dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """The copy table after appending the exported Form 101 file with exact types."""
+    from kopeck.plans.audit import AuditLog
+    from kopeck.plans.transfer import export_csv, import_csv
+
+    rows = f101_report(spark, sf_dir, d)
+    folder = new_run_folder(spark, "f101_export")
+    wh = new_warehouse(spark)
+    audit = AuditLog(wh)
+    export_csv(rows, folder, audit)
+    return import_csv(wh, folder, audit)
+
+
+def f101_copy_via_jdbc(
+    spark: SparkSession, sf_dir: str, d: str | dt.date = DEFAULT_REPORT_DATE, url: str | None = None
+) -> DataFrame:
+    """Form 101 copied into a database table over JDBC and read back.
+
+    Without ``url`` the database is an in-memory Derby database private to
+    this Spark process.
+    """
+    from kopeck.plans.transfer import copy_via_jdbc
+    from kopeck.sources.jdbc import derby_memory_url
+
+    rows = f101_report(spark, sf_dir, d)
+    return copy_via_jdbc(rows, url or derby_memory_url(unique_name("f101")), "DM_F101_ROUND_F")
+
+
+# -------------------------------------------------------------- marts, DDL
+def refresh_marts(spark: SparkSession, sf_dir: str, month: str | dt.date = "2018-01-01") -> DataFrame:
+    """Replace one month of the turnover mart, then that month's Form 101; returns the Form 101 rows."""
+    from kopeck.plans.marts import refresh_month
+
+    wh = new_warehouse(spark)
+    return refresh_month(wh, as_date(month), detail=TableFolder(spark, sf_dir))
+
+
+def create_warehouse_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Create the detail, mart and log layers with their typed, partitioned tables."""
+    return new_warehouse(spark).describe()
+
+
+def reset_warehouse_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fill a warehouse from the detail tables, then empty every table; returns row counts after."""
+    t = TableFolder(spark, sf_dir)
+    wh = new_warehouse(spark)
+    before = {}
+    for name in DETAIL_TABLES:
+        wh.import_table(name, t.read(name))
+        before[name] = wh.read(name).count()
+    wh.truncate()
+    rows = [(name, before.get(name, 0), wh.read(name).count()) for name in CONTRACTS]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")

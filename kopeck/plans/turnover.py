@@ -99,19 +99,21 @@ def _round_mart(total) -> tuple:
     return thousands, rub
 
 
-def daily_turnover(
-    postings: DataFrame, accounts: DataFrame, rates: DataFrame, first: dt.date, last: dt.date
-) -> DataFrame:
-    """Turnover mart rows for every day of [first, last]."""
+def day_leg_sums(postings: DataFrame) -> DataFrame:
+    """Credit and debit amounts summed per (oper_date, account_rk); NULL for a side without amounts."""
     legs = posting_legs(
-        postings.where(F.col("oper_date").between(F.lit(first), F.lit(last))).select(
-            "oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount"
-        )
+        postings.select("oper_date", "credit_account_rk", "debet_account_rk", "credit_amount", "debet_amount")
     )
-    day_sums = legs.groupBy("oper_date", "account_rk").agg(
+    return legs.groupBy("oper_date", "account_rk").agg(
         F.sum(F.when(F.col("side") == "C", F.col("amount"))).cast(LEG_SUM_TYPE).alias("cre_sum"),
         F.sum(F.when(F.col("side") == "D", F.col("amount"))).cast(LEG_SUM_TYPE).alias("deb_sum"),
     )
+
+
+def value_day_sums(
+    day_sums: DataFrame, accounts: DataFrame, rates: DataFrame, first: dt.date, last: dt.date
+) -> DataFrame:
+    """Turnover mart rows from per-day leg sums dated within [first, last]."""
     acc, day_rates = account_rates(accounts, rates, first, last)
     valued = attach_version_and_rate(day_sums, acc, day_rates)
     factor = F.coalesce(F.col("reduced_cource"), F.lit(1).cast("decimal(14,8)"))
@@ -131,6 +133,14 @@ def daily_turnover(
     ).select(*TURNOVER_COLUMNS)
 
 
+def daily_turnover(
+    postings: DataFrame, accounts: DataFrame, rates: DataFrame, first: dt.date, last: dt.date
+) -> DataFrame:
+    """Turnover mart rows for every day of [first, last]."""
+    in_range = postings.where(F.col("oper_date").between(F.lit(first), F.lit(last)))
+    return value_day_sums(day_leg_sums(in_range), accounts, rates, first, last)
+
+
 def postings_in_roubles(postings: DataFrame, accounts: DataFrame, rates: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Every leg valued in roubles with the version and rate valid on its own date.
 

@@ -123,11 +123,13 @@ def read_text_csv(
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
     )
-    if keep_empty:
-        reader = reader.option("nullValue", "\u0000").option("emptyValue", "")
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
-    return reader.csv(folder)
+    df = reader.csv(folder)
+    if not keep_empty:
+        return df
+    text = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
+    return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) if c in text else F.col(f"`{c}`") for c in df.columns])
 
 
 def data_files(spark: SparkSession, folder: str) -> list[str]:
@@ -141,3 +143,12 @@ def data_files(spark: SparkSession, folder: str) -> list[str]:
         if st.isFile() and not name.startswith(("_", ".")):
             out.append(st.getPath().toString())
     return out
+
+
+def transcode_to_utf8(spark: SparkSession, source: str, folder: str, sep_in: str = ";", sep_out: str = ",") -> None:
+    """Rewrite legacy delimited files as one headed, comma-separated UTF-8 file.
+
+    Header and values are kept as text exactly; empty fields stay empty.
+    """
+    decoded = read_legacy_delimited(spark, source, sep=sep_in).drop("_encoding")
+    write_single_csv(decoded, folder, sep=sep_out)

@@ -77,15 +77,14 @@ class Warehouse:
     def create(self, names: Iterable[str] | None = None) -> DataFrame:
         """Create the layers and typed tables (idempotent); returns what exists."""
         for layer in LAYERS:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'")
         for name in names or CONTRACTS:
             c = CONTRACTS[name]
             cols = ", ".join(f"`{n}` {t}" for n, t in c.types.items())
             part = f", {PART} date" if c.period_column else ""
             partitioned = f" PARTITIONED BY ({PART})" if c.period_column else ""
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.table(name)} ({cols}{part}) USING parquet"
-                f"{partitioned} LOCATION '{self.location(name)}'"
+                f"CREATE TABLE IF NOT EXISTS {self.table(name)} ({cols}{part}) USING parquet{partitioned}"
             )
         return self.describe()
 
@@ -179,14 +178,14 @@ class Warehouse:
         """Initial fill of an empty table from an existing dataset."""
         self.append(name, df)
 
-    def upsert(self, name: str, batch: DataFrame) -> None:
+    def upsert(self, name: str, batch: DataFrame, key: list[str] | None = None) -> None:
         """Insert new keys and replace all columns of matching keys; never delete.
 
         Only the months that hold batch keys are read and rewritten. The
         batch must hold each key once.
         """
         c = CONTRACTS[name]
-        key = list(c.key)
+        key = list(key or c.key)
         batch = batch.select(*[F.col(n).cast(t).alias(n) for n, t in c.types.items()])
         months = self._months(batch, name)
         if not months:
