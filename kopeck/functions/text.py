@@ -29,9 +29,13 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed from both ends of a field.
+WHITE_SPACE = " \t\r\n\f\u000b"
+
+
 def trimmed(c: str | Column) -> Column:
     """Text with leading and trailing white space removed (tabs included)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_missing(c: str | Column) -> Column:
@@ -50,8 +54,9 @@ def key_is_valid(c: str | Column) -> Column:
     return parse_key(c).isNotNull()
 
 
-def _ymd(y: Column, m: Column, d: Column) -> Column:
-    return F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-M-d")
+def _iso_date(text: Column) -> Column:
+    """Date from 'y-m-d' text with one- or two-digit month and day; NULL if it does not exist."""
+    return F.try_to_date(text, "yyyy-M-d")
 
 
 def parse_date_rule(c: str | Column) -> Column:
@@ -61,39 +66,38 @@ def parse_date_rule(c: str | Column) -> Column:
     separated by '.', '-' or '/'; and month/day/year, used only when the
     day-first reading of a slashed date is not a real date. Day and month
     take one or two digits, the year four. Impossible dates give NULL.
+    Day-first and month-first text is rewritten to year-month-day by one
+    regular expression, so each branch runs a single date parse.
     """
     t = trimmed(c)
-    ymd = _ymd(
-        F.regexp_extract(t, YMD_PATTERN, 1),
-        F.regexp_extract(t, YMD_PATTERN, 2),
-        F.regexp_extract(t, YMD_PATTERN, 3),
-    )
-    d1 = F.regexp_extract(t, DMY_PATTERN, 1)
-    sep = F.regexp_extract(t, DMY_PATTERN, 2)
-    d3 = F.regexp_extract(t, DMY_PATTERN, 3)
-    year = F.regexp_extract(t, DMY_PATTERN, 4)
-    day_first = _ymd(year, d3, d1)
-    month_first = _ymd(year, d1, d3)
-    is_ymd = t.rlike(YMD_PATTERN)
     is_dmy = t.rlike(DMY_PATTERN)
-    dmy_rule = F.when(sep == ".", F.lit(DMY_FORMATS["."])).when(sep == "-", F.lit(DMY_FORMATS["-"])).otherwise(
-        F.lit(DMY_FORMATS["/"])
-    )
-    date = (
-        F.when(is_ymd, ymd)
-        .when(is_dmy & day_first.isNotNull(), day_first)
-        .when(is_dmy & (sep == "/"), month_first)
+    ymd = F.when(t.rlike(YMD_PATTERN), _iso_date(t))
+    day_first = F.when(is_dmy, _iso_date(F.regexp_replace(t, DMY_PATTERN, "$4-$3-$1")))
+    month_first = F.when(is_dmy & t.contains("/"), _iso_date(F.regexp_replace(t, DMY_PATTERN, "$4-$1-$3")))
+    sep = F.regexp_extract(t, DMY_PATTERN, 2)
+    dmy_rule = (
+        F.when(sep == ".", F.lit(DMY_FORMATS["."]))
+        .when(sep == "-", F.lit(DMY_FORMATS["-"]))
+        .otherwise(F.lit(DMY_FORMATS["/"]))
     )
+    date = F.coalesce(ymd, day_first, month_first)
     rule = (
-        F.when(is_ymd & ymd.isNotNull(), F.lit("ymd_dash"))
-        .when(is_dmy & day_first.isNotNull(), dmy_rule)
-        .when(is_dmy & (sep == "/") & month_first.isNotNull(), F.lit("mdy_slash"))
+        F.when(ymd.isNotNull(), F.lit("ymd_dash"))
+        .when(day_first.isNotNull(), dmy_rule)
+        .when(month_first.isNotNull(), F.lit("mdy_slash"))
     )
     return F.struct(date.alias("date"), rule.alias("rule"))
 
 
 def parse_date(c: str | Column) -> Column:
-    return parse_date_rule(c).getField("date")
+    """The date of an extract date field (see ``parse_date_rule``)."""
+    t = trimmed(c)
+    is_dmy = t.rlike(DMY_PATTERN)
+    return F.coalesce(
+        F.when(t.rlike(YMD_PATTERN), _iso_date(t)),
+        F.when(is_dmy, _iso_date(F.regexp_replace(t, DMY_PATTERN, "$4-$3-$1"))),
+        F.when(is_dmy & t.contains("/"), _iso_date(F.regexp_replace(t, DMY_PATTERN, "$4-$1-$3"))),
+    )
 
 
 def _decimal(c: str | Column, pattern: str, decimal_type: str) -> Column:

@@ -59,7 +59,9 @@ def load_extract(wh: Warehouse, extract: str, raw: DataFrame, run_id: str, audit
     if audit:
         audit.event(run_id, "table", "start", target)
     try:
-        parsed = ex.PARSERS[extract](raw)
+        # Parsed once and checkpointed to the shared folder: the counts, the key
+        # check, the quarantine and the upsert all read it, and the lineage is cut.
+        parsed = ex.PARSERS[extract](raw).checkpoint(eager=True)
         counts = parsed.agg(F.count(F.lit(1)).alias("n"), F.count("reason").alias("bad")).first()
         result.rows_read, result.rows_rejected = counts["n"], counts["bad"]
         batch = build_batch(extract, parsed)
