@@ -136,6 +136,30 @@ def f101_multi_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     return wh.read("dm_f101_round_f")
 
 
+def f101_balance_continuity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups whose closing balance of one month differs from the next month's opening balance.
+
+    Opening balances come from the balance snapshots, not from the previous
+    report, so a difference points at missing or late balances or postings.
+    Only months where both reports hold the group are compared.
+    """
+    t = TableFolder(spark, sf_dir)
+    first, last = posting_date_range(t.ft_posting_f)
+    rows = f101.form101_from_detail(_f101_detail(spark, sf_dir, months_between(first, last)))
+    key = ["chapter", "num_sc", "a_p"]
+    prev = rows.select(*key, F.col("date_from").alias("month"), "bal_out_total")
+    nxt = rows.select(*key, F.add_months("date_from", -1).alias("month"), F.col("date_from").alias("next_month"), "bal_in_total")
+    j = prev.join(nxt, key + ["month"])
+    return j.where(~F.col("bal_out_total").eqNullSafe(F.col("bal_in_total"))).select(
+        *key,
+        "month",
+        "next_month",
+        "bal_out_total",
+        F.col("bal_in_total").alias("next_bal_in_total"),
+        (F.col("bal_in_total") - F.col("bal_out_total")).cast(MART_MEASURE).alias("difference"),
+    )
+
+
 def f101_account_detail(spark: SparkSession, sf_dir: str, d: str | dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
     """The account rows behind each Form 101 group."""
     return _f101_detail(spark, sf_dir, [as_date(d)]).select(
@@ -505,4 +529,5 @@ def reset_warehouse_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
         before[name] = wh.read(name).count()
     wh.truncate()
     rows = [(name, before.get(name, 0), wh.read(name).count()) for name in CONTRACTS]
+    wh.drop()
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
