@@ -10,12 +10,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kopeck.llm import bpe, exact_dedup, language, mixing, simhash
+from kopeck.llm import bpe, exact_dedup, language, mixing, secret_scan, simhash, suffixes, token_files
 from kopeck.llm.text import text_or_empty
+from kopeck.session import new_run_folder
 from kopeck.sources.tables import TableFolder
 
 #: Documents are dealt to three folds by the crc32 of their id; this one is held out of training.
 HELD_OUT_FOLD = 1
+#: Id that closes each document in the token files.
+END_OF_TEXT = 2
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +63,44 @@ def bpe_round_trip(spark: SparkSession, folder: str, ranks_path: str | None = No
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(path, "ids"), 256).alias("decoded_sha256"),
     )
+
+
+def token_files_round_trip(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Write every document's ids to seekable files, read them back, and return a checksum of each.
+
+    ``tokenizer_path`` defaults to the English byte-level tokenizer in the folder TOKENIZER_DIR.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    target = new_run_folder(spark, "tokens")
+    index = token_files.write_tokens(TableFolder(spark, folder).documents, target, path, END_OF_TEXT)
+    return token_files.read_tokens(index, target, digest_only=True)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest of the basic kinds."""
+    found = secret_scan.find_secrets(TableFolder(spark, folder).documents)
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["order"] < len(secret_scan.BASE_RULES))
+    return found.select(
+        "doc_id",
+        *[of(r.kind) for r in secret_scan.BASE_RULES],
+        F.sha2(joined(base), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document when passages that occurred earlier are removed."""
+    return suffixes.remove_repeats(TableFolder(spark, folder).documents).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
