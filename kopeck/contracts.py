@@ -193,7 +193,7 @@ CONTRACTS: dict[str, TableContract] = {
         TableContract(
             "load_rejects",
             "logs",
-            "run_id string, table_name string, IDX bigint, reason string",
+            "run_id string, table_name string, IDX bigint, column_name string, reason string, key_text string",
         ),
     ]
 }

@@ -19,12 +19,12 @@ from kopeck.functions.calendar import as_date, month_end, month_start, months_be
 from kopeck.operators import extracts as ex
 from kopeck.functions.text import parse_date_rule, trimmed
 from kopeck.operators.categories import attach_counts, category_counts, folded_counts
+from kopeck.operators.directories import parse_directory
 from kopeck.operators.quality import approx_cardinality, missing_references, profile, repeated_keys, required_and_length
 from kopeck.operators.upserts import changes_by_month, classify_changes
 from kopeck.operators.validity import rows_valid_on
 from kopeck.operators.versions import days_without_single_version, version_gaps_and_overlaps
 from kopeck.plans import form101 as f101
-from kopeck.plans.loads import LoadResult
 from kopeck.plans.marts import store_form101, store_turnover
 from kopeck.plans.turnover import daily_turnover, postings_in_roubles as _postings_in_roubles
 from kopeck.session import new_run_folder, unique_name
@@ -39,9 +39,7 @@ DEFAULT_ACCOUNT_SNAPSHOT = dt.date(2018, 6, 30)
 
 def new_warehouse(spark: SparkSession, label: str = "warehouse") -> Warehouse:
     """A fresh, empty warehouse in the shared folder with its own database names."""
-    wh = Warehouse(spark, new_run_folder(spark, label), unique_name("kw"))
-    wh.create()
-    return wh
+    return Warehouse(spark, new_run_folder(spark, label), unique_name("kw"))
 
 
 def posting_date_range(postings: DataFrame) -> tuple[dt.date, dt.date]:
@@ -137,27 +135,18 @@ def f101_multi_month(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def f101_balance_continuity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Groups whose closing balance of one month differs from the next month's opening balance.
+    """Form 101 groups whose balances don't follow from the month before.
 
     Opening balances come from the balance snapshots, not from the previous
-    report, so a difference points at missing or late balances or postings.
-    Only months where both reports hold the group are compared.
+    report, so a difference points at missing balances or postings. Balances are
+    compared per currency and in that currency, so a new exchange rate makes no
+    difference. A group that only one of the two months holds is compared with
+    a missing balance.
     """
     t = TableFolder(spark, sf_dir)
     first, last = posting_date_range(t.ft_posting_f)
-    rows = f101.form101_from_detail(_f101_detail(spark, sf_dir, months_between(first, last)))
-    key = ["chapter", "num_sc", "a_p"]
-    prev = rows.select(*key, F.col("date_from").alias("month"), "bal_out_total")
-    nxt = rows.select(*key, F.add_months("date_from", -1).alias("month"), F.col("date_from").alias("next_month"), "bal_in_total")
-    j = prev.join(nxt, key + ["month"])
-    return j.where(~F.col("bal_out_total").eqNullSafe(F.col("bal_in_total"))).select(
-        *key,
-        "month",
-        "next_month",
-        "bal_out_total",
-        F.col("bal_in_total").alias("next_bal_in_total"),
-        (F.col("bal_in_total") - F.col("bal_out_total")).cast(MART_MEASURE).alias("difference"),
-    )
+    months = months_between(first, last)
+    return f101.balance_continuity(_f101_detail(spark, sf_dir, months), t.ft_posting_f, months)
 
 
 def f101_account_detail(spark: SparkSession, sf_dir: str, d: str | dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
@@ -213,10 +202,10 @@ def f101_excluded_accounts(spark: SparkSession, sf_dir: str, d: str | dt.date =
         .distinct()
     )
     cur = rows_valid_on(t.md_currency_d, d, "data_actual_date", "data_actual_end_date").select("currency_rk").distinct()
-    no_ledger = acc.join(F.broadcast(led), "num_sc", "left_anti").withColumn("reason", F.lit("no_ledger"))
+    no_ledger = acc.join(led, "num_sc", "left_anti").withColumn("reason", F.lit("no_ledger"))
     no_currency = (
-        acc.join(F.broadcast(led), "num_sc", "left_semi")
-        .join(F.broadcast(cur), "currency_rk", "left_anti")
+        acc.join(led, "num_sc", "left_semi")
+        .join(cur, "currency_rk", "left_anti")
         .withColumn("reason", F.lit("no_currency"))
     )
     return no_ledger.unionByName(no_currency).select("account_rk", "data_actual_date", "num_sc", "reason")
@@ -260,48 +249,38 @@ def reject_rate_extract_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------- loads
-def _load_into_copy(spark: SparkSession, sf_dir: str, extract: str) -> tuple[Warehouse, LoadResult]:
+def _load_extract(spark: SparkSession, sf_dir: str, extract: str) -> DataFrame:
+    """The target table after the load of an extract, whose changed months are stored in a new warehouse."""
     from kopeck.plans.audit import AuditLog
     from kopeck.plans.loads import load_one
 
     t = TableFolder(spark, sf_dir)
-    target = EXTRACT_TARGETS[extract]
+    target = t.read(EXTRACT_TARGETS[extract])
     wh = new_warehouse(spark)
-    wh.import_table(target, t.read(target))
-    result = load_one(wh, extract, t.read(extract), AuditLog(wh))
-    return wh, result
+    result = load_one(wh, extract, t.read(extract), AuditLog(wh), source=target)
+    if result.status != "ok":
+        raise RuntimeError(result.error)
+    return wh.over(EXTRACT_TARGETS[extract], target)
 
 
 def load_posting_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The posting table after upserting the cleaned, summed posting extract."""
-    wh, result = _load_into_copy(spark, sf_dir, "posting_extract")
-    if result.status != "ok":
-        raise RuntimeError(result.error)
-    return wh.read("ft_posting_f")
+    return _load_extract(spark, sf_dir, "posting_extract")
 
 
 def load_balance_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The balance table after upserting the cleaned balance extract (fails on repeated keys)."""
-    wh, result = _load_into_copy(spark, sf_dir, "balance_extract")
-    if result.status != "ok":
-        raise RuntimeError(result.error)
-    return wh.read("ft_balance_f")
+    return _load_extract(spark, sf_dir, "balance_extract")
 
 
 def load_account_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The account table after upserting the validated account-version extract."""
-    wh, result = _load_into_copy(spark, sf_dir, "account_extract")
-    if result.status != "ok":
-        raise RuntimeError(result.error)
-    return wh.read("md_account_d")
+    return _load_extract(spark, sf_dir, "account_extract")
 
 
 def load_rate_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rate table after upserting the de-duplicated rate extract."""
-    wh, result = _load_into_copy(spark, sf_dir, "rate_extract")
-    if result.status != "ok":
-        raise RuntimeError(result.error)
-    return wh.read("md_exchange_rate_d")
+    return _load_extract(spark, sf_dir, "rate_extract")
 
 
 def posting_upsert_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -516,13 +495,14 @@ def refresh_marts(spark: SparkSession, sf_dir: str, month: str | dt.date = "2018
 
 def create_warehouse_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Create the detail, mart and log layers with their typed, partitioned tables."""
-    return new_warehouse(spark).describe()
+    return new_warehouse(spark).create()
 
 
 def reset_warehouse_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fill a warehouse from the detail tables, then empty every table; returns row counts after."""
     t = TableFolder(spark, sf_dir)
     wh = new_warehouse(spark)
+    wh.create()
     before = {}
     for name in DETAIL_TABLES:
         wh.import_table(name, t.read(name))
@@ -531,3 +511,43 @@ def reset_warehouse_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = [(name, before.get(name, 0), wh.read(name).count()) for name in CONTRACTS]
     wh.drop()
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
+
+
+# -------------------------------------------------------------- directories
+def _upsert_directory(spark: SparkSession, sf_dir: str, delivery: str, target: str) -> DataFrame:
+    from kopeck.plans.audit import AuditLog
+    from kopeck.plans.loads import upsert_directory
+
+    t = TableFolder(spark, sf_dir)
+    wh = new_warehouse(spark)
+    wh.import_table(target, t.read(target))
+    result = upsert_directory(wh, target, t.read(delivery), AuditLog(wh))
+    if result.status != "ok":
+        raise RuntimeError(result.error)
+    return wh.read(target)
+
+
+def upsert_currency_directory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The currency table after its next delivery, without the lines that don't fit."""
+    return _upsert_directory(spark, sf_dir, "currency_extract", "md_currency_d")
+
+
+def upsert_ledger_directory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The chart of accounts after its next delivery, without the lines that don't fit."""
+    return _upsert_directory(spark, sf_dir, "ledger_extract", "md_ledger_account_s")
+
+
+def reject_directory_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines of both directory deliveries that don't fit their table, with the column and reason."""
+    t = TableFolder(spark, sf_dir)
+
+    def faults(delivery: str, table: str) -> DataFrame:
+        lines = parse_directory(t.read(delivery), table).where("reason is not null")
+        return lines.select(F.lit(delivery).alias("table_name"), "IDX", "column_name", "reason")
+
+    return faults("currency_extract", "md_currency_d").unionByName(faults("ledger_extract", "md_ledger_account_s"))
+
+
+def f101_subtotals(spark: SparkSession, sf_dir: str, d: str | dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Form 101 added up by first-order account, by chapter and for the whole bank."""
+    return f101.subtotals(f101_rows(spark, sf_dir, d))

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,17 @@ class AuditLog:
         )
         self.wh.append("logs_events", df)
 
+    @contextmanager
+    def step(self, run_id: str, scope: str, table_name: str | None = None) -> Iterator[None]:
+        """Log the start of what happens inside, and its finish or failure."""
+        self.event(run_id, scope, "start", table_name)
+        try:
+            yield
+        except Exception as error:
+            self.event(run_id, scope, "failed", table_name, str(error))
+            raise
+        self.event(run_id, scope, "finish", table_name)
+
     def read(self) -> DataFrame:
         return self.wh.read("logs_events")
 

@@ -15,8 +15,7 @@ The plan builds one detail row per matched combination and aggregates it.
 Several months are reported in one job by expanding each dimension row into
 the report dates it is valid on, so every join is an equality join. The
 account side is shuffled once, on (account_rk, date_from), for both the
-balance and the turnover join; currencies, ledger rows and rates are small
-and broadcast after a size check.
+balance and the turnover join.
 
 The original procedure joined daily turnover rows before summing balances,
 so an account's opening balance counted once per day with turnover.
@@ -28,14 +27,15 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kopeck.contracts import F101_COLUMNS, MART_MEASURE
 from kopeck.functions.calendar import month_end, month_start
-from kopeck.operators.joins import broadcast_if_small
 from kopeck.operators.validity import expand_to_report_dates
+from kopeck.plans.turnover import day_leg_sums
 
 # Currency codes of the rouble (current and pre-1998).
 ROUBLE_CODES = ("643", "810")
@@ -84,7 +84,7 @@ def form101_detail(
         F.substring("account_number", 1, LEDGER_PREFIX_LENGTH).alias("num_sc"),
         F.when(F.col("char_type") == "A", 1).otherwise(2).alias("a_p"),
     )
-    cur = broadcast_if_small(
+    cur = (
         expand_to_report_dates(
             currencies.select("currency_rk", "currency_code", "data_actual_date", "data_actual_end_date"),
             dates,
@@ -92,14 +92,14 @@ def form101_detail(
             "data_actual_end_date",
         ).select(F.col("d").alias("c_d"), F.col("currency_rk").alias("c_currency_rk"), "currency_code")
     )
-    led = broadcast_if_small(
+    led = (
         expand_to_report_dates(
             ledger.select("ledger_account", "chapter", "start_date", "end_date"), dates, "start_date", "end_date"
         ).select(
             F.col("d").alias("l_d"), F.col("ledger_account").cast("string").alias("l_num_sc"), "chapter"
         )
     )
-    rts = broadcast_if_small(
+    rts = (
         expand_to_report_dates(
             rates.select("currency_rk", "reduced_cource", "data_actual_date", "data_actual_end_date"),
             dates,
@@ -232,3 +232,57 @@ def form101(
 ) -> DataFrame:
     detail = form101_detail(accounts, currencies, ledger, balances, rates, turnover, report_dates)
     return form101_from_detail(detail, literal)
+
+
+def balance_continuity(detail: DataFrame, postings: DataFrame, months: Sequence[dt.date]) -> DataFrame:
+    """Groups whose opening balance plus the month's postings isn't the next opening balance, in account currency."""
+    moved = (
+        day_leg_sums(postings)
+        .groupBy("account_rk", F.trunc("oper_date", "MM").alias("date_from"))
+        .agg(F.sum("deb_sum").alias("debit"), F.sum("cre_sum").alias("credit"))
+    )
+    change = F.coalesce("debit", F.lit(0)) - F.coalesce("credit", F.lit(0))
+    group = ["chapter", "num_sc", "a_p", "currency_code"]
+    sums = (
+        detail.join(moved, ["account_rk", "date_from"], "left")
+        .groupBy(*group, "date_from")
+        .agg(
+            F.sum("balance_in").alias("opening"),
+            F.sum(F.when(F.col("a_p") == 1, change).otherwise(-change)).alias("change"),
+        )
+    )
+    expected = sums.where(F.col("date_from") < F.lit(max(months))).select(
+        *group, F.add_months("date_from", 1).alias("month"), (F.coalesce("opening", F.lit(0)) + F.col("change")).alias("expected")
+    )
+    found = sums.where(F.col("date_from") > F.lit(min(months))).select(
+        *group, F.col("date_from").alias("month"), F.col("opening").alias("found")
+    )
+    e, f = expected.alias("e"), found.alias("f")
+    same = F.col("e.month") == F.col("f.month")
+    for name in group:
+        same &= F.col(f"e.{name}").eqNullSafe(F.col(f"f.{name}"))
+    return (
+        e.join(f, same, "full")
+        .where(F.coalesce("expected", F.lit(0)) != F.coalesce("found", F.lit(0)))
+        .select(*[F.coalesce(f"e.{c}", f"f.{c}").alias(c) for c in [*group, "month"]], "expected", "found")
+    )
+
+
+def subtotals(report: DataFrame) -> DataFrame:
+    """Report rows summed per first-order account, per chapter and in all; active and passive side apart."""
+    measures = F101_COLUMNS[5:]
+    rows = report.withColumn("account1", F.substring("num_sc", 1, 3))
+    levels = {"account1": ["chapter", "account1"], "chapter": ["chapter"], "bank": []}
+    parts = []
+    for level, keys in levels.items():
+        sums = rows.groupBy("date_from", *keys, "a_p").agg(*[F.sum(m).cast("decimal(38,8)").alias(m) for m in measures])
+        parts.append(
+            sums.select(
+                "date_from",
+                F.lit(level).alias("level"),
+                *[(F.col(k) if k in keys else F.lit(None).cast("string")).alias(k) for k in ("chapter", "account1")],
+                "a_p",
+                *measures,
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kopeck.contracts import CONTRACTS, EXTRACT_TARGETS
-from kopeck.functions.text import parse_date
 from kopeck.operators import extracts as ex
+from kopeck.operators.directories import parse_directory
 from kopeck.plans.audit import AuditLog
 from kopeck.sources.delimited import read_legacy_delimited
-from kopeck.sources.warehouse import Warehouse, check_unique
+from kopeck.sources.warehouse import KeyConflict, Warehouse, check_unique
 
 SUMMARY_SCHEMA = (
     "table_name string, rows_read bigint, rows_rejected bigint, rows_written bigint, target_rows bigint, status string"
@@ -52,8 +52,28 @@ def build_batch(extract: str, parsed: DataFrame) -> DataFrame:
     return good
 
 
-def load_extract(wh: Warehouse, extract: str, raw: DataFrame, run_id: str, audit: AuditLog | None = None) -> LoadResult:
-    """Clean, check and upsert one extract; never raises for a bad batch."""
+def _set_aside(wh: Warehouse, run_id: str, table: str, rows: DataFrame) -> None:
+    """Append lines or keys that can't be loaded to ``load_rejects``."""
+    columns = CONTRACTS["load_rejects"].columns
+    given = {"run_id": F.lit(run_id), "table_name": F.lit(table)} | {c: F.col(c) for c in rows.columns}
+    wh.append("load_rejects", rows.select(*[given.get(c, F.lit(None)).alias(c) for c in columns]))
+
+
+def _failed(wh: Warehouse, run_id: str, result: LoadResult, error: Exception) -> None:
+    """Note why a load failed, and list the repeated keys if that was the cause."""
+    result.status, result.error, result.rows_written = "failed", str(error), 0
+    if isinstance(error, KeyConflict):
+        _set_aside(wh, run_id, result.table_name, error.keys.withColumn("reason", F.lit("repeated_key")))
+
+
+def load_extract(
+    wh: Warehouse, extract: str, raw: DataFrame, run_id: str, audit: AuditLog | None = None, source: DataFrame | None = None
+) -> LoadResult:
+    """Clean, check and upsert one extract; never raises for a bad batch.
+
+    ``source`` holds the target's rows if the warehouse doesn't; only the months
+    that change are then stored.
+    """
     target = EXTRACT_TARGETS[extract]
     result = LoadResult(target)
     if audit:
@@ -65,64 +85,71 @@ def load_extract(wh: Warehouse, extract: str, raw: DataFrame, run_id: str, audit
         counts = parsed.agg(F.count(F.lit(1)).alias("n"), F.count("reason").alias("bad")).first()
         result.rows_read, result.rows_rejected = counts["n"], counts["bad"]
         batch = build_batch(extract, parsed)
-        check_unique(target, batch, list(CONTRACTS[target].key))
-        wh.append("load_rejects", ex.rejected(parsed).select(F.lit(run_id).alias("run_id"), F.lit(target).alias("table_name"), "IDX", "reason"))
-        wh.upsert(target, batch)
+        if extract != "posting_extract":  # postings are summed by key
+            check_unique(target, batch, list(CONTRACTS[target].key))
+        else:
+            batch = batch.checkpoint(eager=True)
+        _set_aside(wh, run_id, target, ex.rejected(parsed).select("IDX", "reason"))
+        wh.upsert(target, batch, source)
         result.rows_written = batch.count()
     except Exception as e:  # a failed load is reported, and the other loads go on
-        result.status, result.error, result.rows_written = "failed", str(e)[:500], 0
-    result.target_rows = wh.read(target).count()
+        _failed(wh, run_id, result, e)
+    result.target_rows = (wh.read(target) if source is None else wh.over(target, source)).count()
     if audit:
         audit.event(run_id, "table", "finish" if result.status == "ok" else "failed", target, result.error)
     return result
 
 
 def parse_legacy_table(raw: DataFrame, table: str) -> DataFrame:
-    """Bind a decoded legacy file to a table contract by column name, ignoring case.
+    """The lines of a decoded legacy file, whose first column holds line numbers under any header."""
+    number, *names = [c for c in raw.columns if c != "_encoding"]
+    lines = raw.select(F.col(f"`{number}`").alias("IDX"), *[F.col(f"`{c}`") for c in names])
+    return parse_directory(lines, table, text_as_sent=True)
 
-    The first (throwaway line-number) column is dropped. Dates are read by
-    the extract date rules, integers from trimmed digits, and text is kept as
-    sent, with empty fields as empty text.
-    """
-    contract = CONTRACTS[table]
-    data_cols = [c for c in raw.columns if not c.startswith("_")][1:]
-    by_lower = {c.lower().strip(): c for c in data_cols}
-    cols = []
-    for name, typ in contract.types.items():
-        src = by_lower.get(name.lower())
-        c = F.col(f"`{src}`") if src else F.lit(None).cast("string")
-        if typ == "date":
-            cols.append(parse_date(c).alias(name))
-        elif typ in ("int", "bigint") or typ.startswith("decimal"):
-            cols.append(F.trim(c).try_cast(typ).alias(name))
-        else:
-            cols.append(F.coalesce(c, F.lit("")).alias(name))
-    return raw.select(*cols)
 
-
-def load_legacy_file(
-    wh: Warehouse, path: str, table: str, run_id: str, audit: AuditLog | None = None, sep: str = ";"
+def _load_directory(
+    wh: Warehouse, table: str, read: Callable[[], DataFrame], store: Callable[[str, DataFrame], None], run_id: str,
+    audit: AuditLog | None,
 ) -> LoadResult:
-    """Load a whole directory table from a legacy-encoded file, replacing its content."""
+    """Set aside the lines that don't fit, and store the others unless they repeat a key."""
     result = LoadResult(table)
     if audit:
         audit.event(run_id, "table", "start", table)
     try:
-        raw = read_legacy_delimited(wh.spark, path, sep=sep)
-        rows = parse_legacy_table(raw, table)
-        key = list(CONTRACTS[table].key)
-        missing = rows.where(F.coalesce(*[F.col(k).isNull() for k in key])).limit(1).count()
-        if missing:
-            raise ValueError(f"{table}: a required key column is empty")
-        check_unique(table, rows, key)
-        result.rows_read = raw.count()
-        wh.replace_all(table, rows)
-        result.rows_written = result.rows_read
+        parsed = read().checkpoint(eager=True)
+        counts = parsed.agg(F.count(F.lit(1)).alias("n"), F.count("reason").alias("bad")).first()
+        result.rows_read, result.rows_rejected = counts["n"], counts["bad"]
+        _set_aside(wh, run_id, table, parsed.where("reason is not null").select("IDX", "column_name", "reason"))
+        rows = parsed.where("reason is null").select(*CONTRACTS[table].columns)
+        check_unique(table, rows, list(CONTRACTS[table].key))
+        store(table, rows)
+        result.rows_written = result.rows_read - result.rows_rejected
     except Exception as e:  # a failed load is reported, and the other loads go on
-        result.status, result.error, result.rows_written = "failed", str(e)[:500], 0
+        _failed(wh, run_id, result, e)
     result.target_rows = wh.read(table).count()
     if audit:
-        audit.event(run_id, "table", "finish" if result.status == "ok" else "failed", table, result.error)
+        detail = result.error or f"{result.rows_rejected} lines rejected"
+        audit.event(run_id, "table", "finish" if result.status == "ok" else "failed", table, detail)
+    return result
+
+
+def load_legacy_file(
+    wh: Warehouse, path: str, table: str, run_id: str, audit: AuditLog | None = None, sep: str = ";"
+) -> LoadResult:
+    """Load a whole directory table from a legacy-encoded file, replacing its content."""
+
+    def read() -> DataFrame:
+        return parse_legacy_table(read_legacy_delimited(wh.spark, path, sep=sep), table)
+
+    return _load_directory(wh, table, read, wh.replace_all, run_id, audit)
+
+
+def upsert_directory(wh: Warehouse, table: str, delivery: DataFrame, audit: AuditLog) -> LoadResult:
+    """Upsert a directory delivery as its own audited run."""
+    run_id = audit.new_run_id()
+    audit.event(run_id, "run", "start")
+    result = _load_directory(wh, table, lambda: parse_directory(delivery, table), wh.upsert, run_id, audit)
+    audit.event(run_id, "run", "finish" if result.status == "ok" else "failed", detail=result.error)
     return result
 
 
@@ -151,18 +178,20 @@ def load_all(
             if after_table:
                 after_table(table)
     except BaseException as e:
-        audit.event(run_id, "run", "failed", detail=str(e)[:500])
+        audit.event(run_id, "run", "failed", detail=str(e))
         raise
     status = "finish" if all(r.status == "ok" for r in results) else "failed"
     audit.event(run_id, "run", status)
     return wh.spark.createDataFrame([r.as_row() for r in results], SUMMARY_SCHEMA)
 
 
-def load_one(wh: Warehouse, extract: str, raw: DataFrame, audit: AuditLog) -> LoadResult:
+def load_one(
+    wh: Warehouse, extract: str, raw: DataFrame, audit: AuditLog, source: DataFrame | None = None
+) -> LoadResult:
     """One extract load as its own audited run."""
     run_id = audit.new_run_id()
     audit.event(run_id, "run", "start")
-    result = load_extract(wh, extract, raw, run_id, audit)
+    result = load_extract(wh, extract, raw, run_id, audit, source)
     audit.event(run_id, "run", "finish" if result.status == "ok" else "failed", detail=result.error)
     return result
 

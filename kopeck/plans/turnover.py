@@ -11,9 +11,9 @@ Plan shape, chosen for large posting tables:
    ``inline``; legs are summed per (day, account, side) before any join.
    Partial aggregation runs before the shuffle, so a hot account that holds
    a tenth of all legs reaches the shuffle as one row per day and task.
-2. Those daily sums meet the account versions on the account key (a shuffle
-   join, or a broadcast when the account table is proven small), and the
-   rates expanded to (currency, day) pairs on equality, broadcast.
+2. Those daily sums meet the account versions on the account key, and the
+   rates expanded to (currency, day) pairs on equality. Adaptive execution
+   broadcasts a side that turns out small and splits skewed keys.
 3. The product of an exact daily sum and a rate equals the sum of the
    per-leg products, so the result is exact; values are rounded once.
 """
@@ -21,12 +21,12 @@ Plan shape, chosen for large posting tables:
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kopeck.contracts import MART_MEASURE, TURNOVER_COLUMNS
-from kopeck.operators.joins import broadcast_if_small
 from kopeck.operators.validity import expand_to_days
 
 # Leg sums are held with 21 integer digits so that sum x rate stays decimal(38,10).
@@ -74,7 +74,7 @@ def account_rates(accounts: DataFrame, rates: DataFrame, first: dt.date, last: d
         "data_actual_end_date",
         "rate_date",
     ).select(F.col("currency_rk").alias("r_currency_rk"), "rate_date", "reduced_cource")
-    return broadcast_if_small(acc), broadcast_if_small(day_rates)
+    return acc, day_rates
 
 
 def attach_version_and_rate(df: DataFrame, acc: DataFrame, day_rates: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def attach_version_and_rate(df: DataFrame, acc: DataFrame, day_rates: DataFrame)
 
 def _round_mart(total) -> tuple:
     rub = F.round(total, 2).cast(MART_MEASURE)
-    thousands = (F.round(total, -2) * F.lit(0.001)).cast(MART_MEASURE)
+    thousands = (F.round(total, -2) * F.lit(Decimal("0.001"))).cast(MART_MEASURE)
     return thousands, rub
 
 

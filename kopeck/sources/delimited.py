@@ -56,6 +56,7 @@ def read_legacy_delimited(spark: SparkSession, path: str, sep: str = ";") -> Dat
         .option("encoding", BYTE_CHARSET)
         .option("quote", '"')
         .option("escape", '"')
+        .option("multiLine", True)  # quoted values may hold line breaks
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -63,7 +64,7 @@ def read_legacy_delimited(spark: SparkSession, path: str, sep: str = ";") -> Dat
     data_cols = raw.columns
     with_file = raw.select("*", F.col("_metadata.file_path").alias("_file"))
     flags = file_encodings(spark, path)
-    j = with_file.join(F.broadcast(flags), "_file", "left")
+    j = with_file.join(flags, "_file", "left")
     utf8 = F.coalesce(F.col("_utf8"), F.lit(True))
     return j.select(
         *[F.when(utf8, decode_utf8(F.col(f"`{c}`"))).otherwise(decode_cp866(F.col(f"`{c}`"))).alias(c) for c in data_cols],
@@ -151,4 +152,4 @@ def transcode_to_utf8(spark: SparkSession, source: str, folder: str, sep_in: str
     Header and values are kept as text exactly; empty fields stay empty.
     """
     decoded = read_legacy_delimited(spark, source, sep=sep_in).drop("_encoding")
-    write_single_csv(decoded, folder, sep=sep_out)
+    write_single_csv(decoded.repartition(1), folder, sep=sep_out)  # decoding stays parallel

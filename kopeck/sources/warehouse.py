@@ -25,10 +25,10 @@ LAYERS = ("ds", "dm", "logs")
 
 
 class KeyConflict(Exception):
-    """A batch holds a key more than once; nothing was written."""
+    """A batch holds keys more than once; nothing was written. ``keys`` lists them all, as text."""
 
-    def __init__(self, table: str, keys: list[str]):
-        super().__init__(f"{table}: repeated keys {keys[:10]}{' ...' if len(keys) > 10 else ''}")
+    def __init__(self, table: str, keys: DataFrame, count: int):
+        super().__init__(f"{table}: {count} repeated keys, listed in load_rejects")
         self.table = table
         self.keys = keys
 
@@ -38,11 +38,11 @@ def month_of(c: str | Column) -> Column:
 
 
 @contextmanager
-def dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
-    """Dynamic partition overwrite for the writes inside, restoring the old setting."""
+def partition_overwrite(spark: SparkSession, mode: str) -> Iterator[None]:
+    """Overwrite only the partitions written ("dynamic") or all ("static") inside, restoring the old setting."""
     key = "spark.sql.sources.partitionOverwriteMode"
     old = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
+    spark.conf.set(key, mode)
     try:
         yield
     finally:
@@ -56,43 +56,63 @@ class Warehouse:
     """Catalog tables of one warehouse, stored under ``root``.
 
     ``prefix`` names the databases (``<prefix>_ds``, ``<prefix>_dm``,
-    ``<prefix>_logs``), so several warehouses can share a session.
+    ``<prefix>_logs``), so several warehouses can share a session. A table is
+    created when it is first used. If an earlier session left its files under
+    ``root``, the table is opened with them instead.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "kopeck"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self._ready: set[str] = set()
 
     # ----- layout -------------------------------------------------------
     def database(self, layer: str) -> str:
         return f"{self.prefix}_{layer}"
 
-    def table(self, name: str) -> str:
+    def _qualified(self, name: str) -> str:
         return f"{self.database(CONTRACTS[name].layer)}.{name}"
 
+    def table(self, name: str) -> str:
+        """Catalog name of a table, which exists afterwards."""
+        if name not in self._ready:
+            self._open(name)
+            self._ready.add(name)
+        return self._qualified(name)
+
     def location(self, name: str) -> str:
         return f"{self.root}/{CONTRACTS[name].layer}/{name}"
 
+    def _open(self, name: str) -> None:
+        c = CONTRACTS[name]
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(c.layer)} LOCATION '{self.root}/{c.layer}'")
+        if self.spark.catalog.tableExists(self._qualified(name)):
+            return
+        cols = ", ".join(f"`{n}` {t}" for n, t in c.types.items())
+        part = f", {PART} date" if c.period_column else ""
+        layout = f" PARTITIONED BY ({PART})" if c.period_column else ""
+        kept = self._has_files(name)
+        place = f" LOCATION '{self.location(name)}'" if kept else ""
+        self.spark.sql(f"CREATE TABLE {self._qualified(name)} ({cols}{part}) USING parquet{layout}{place}")
+        if kept and c.period_column:
+            self.spark.sql(f"ALTER TABLE {self._qualified(name)} RECOVER PARTITIONS")
+
+    def _has_files(self, name: str) -> bool:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.location(name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def create(self, names: Iterable[str] | None = None) -> DataFrame:
-        """Create the layers and typed tables (idempotent); returns what exists."""
-        for layer in LAYERS:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'")
+        """Create or open the typed tables (idempotent); returns what exists."""
         for name in names or CONTRACTS:
-            c = CONTRACTS[name]
-            cols = ", ".join(f"`{n}` {t}" for n, t in c.types.items())
-            part = f", {PART} date" if c.period_column else ""
-            partitioned = f" PARTITIONED BY ({PART})" if c.period_column else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.table(name)} ({cols}{part}) USING parquet{partitioned}"
-            )
+            self.table(name)
         return self.describe()
 
     def describe(self) -> DataFrame:
         """One row per warehouse table: layer, name, key, partitioning, column count."""
         rows = []
         for name, c in CONTRACTS.items():
-            if self.spark.catalog.tableExists(self.table(name)):
+            if self.spark.catalog.tableExists(self._qualified(name)):
                 rows.append((c.layer, name, ",".join(c.key), c.period_column, len(c.columns), self.location(name)))
         return self.spark.createDataFrame(
             rows,
@@ -101,13 +121,14 @@ class Warehouse:
 
     def truncate(self, names: Iterable[str] | None = None) -> None:
         for name in names or CONTRACTS:
-            if self.spark.catalog.tableExists(self.table(name)):
-                self.spark.sql(f"TRUNCATE TABLE {self.table(name)}")
+            if self.spark.catalog.tableExists(self._qualified(name)):
+                self.replace_all(name, self.spark.createDataFrame([], CONTRACTS[name].schema))
 
     def drop(self) -> None:
         """Drop every table and layer of this warehouse from the catalog."""
         for layer in LAYERS:
             self.spark.sql(f"DROP DATABASE IF EXISTS {self.database(layer)} CASCADE")
+        self._ready.clear()
 
     # ----- reads --------------------------------------------------------
     def read(self, name: str) -> DataFrame:
@@ -134,10 +155,6 @@ class Warehouse:
         col = CONTRACTS[name].period_column
         return [r[0] for r in df.select(month_of(col).alias("m")).distinct().where("m is not null").collect()]
 
-    def existing_months(self, name: str) -> list[dt.date]:
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.table(name)}").collect()
-        return [dt.date.fromisoformat(r[0].split("=", 1)[1]) for r in rows]
-
     def write_months(self, name: str, df: DataFrame, clear: Iterable[dt.date] = ()) -> None:
         """Replace the months present in ``df``; empty the months in ``clear`` that it lacks."""
         c = CONTRACTS[name]
@@ -145,13 +162,14 @@ class Warehouse:
         if not c.period_column:
             out.write.insertInto(self.table(name), overwrite=True)
             return
-        with dynamic_overwrite(self.spark):
-            out.write.insertInto(self.table(name), overwrite=True)
         clear = set(clear)
         if clear:
-            written = set(self._months(self.read(name).where(month_of(c.period_column).isin(list(clear))), name))
-            for m in sorted(clear - written):
-                self._clear_month(name, m)
+            out = out.checkpoint()  # computed once for the write and for its months
+            clear -= {r[0] for r in out.select(PART).distinct().collect()}
+        with partition_overwrite(self.spark, "dynamic"):
+            out.hint("rebalance", PART).write.insertInto(self.table(name), overwrite=True)
+        for month in sorted(clear):
+            self._clear_month(name, month)
 
     def _clear_month(self, name: str, month: dt.date) -> None:
         c = CONTRACTS[name]
@@ -164,12 +182,12 @@ class Warehouse:
         )
 
     def replace_all(self, name: str, df: DataFrame) -> None:
-        """Make ``df`` the whole content of the table."""
-        c = CONTRACTS[name]
-        if not c.period_column:
-            self._with_part(name, df).write.insertInto(self.table(name), overwrite=True)
-            return
-        self.write_months(name, df, clear=self.existing_months(name))
+        """Make ``df`` the whole content of the table, in one commit."""
+        out = self._with_part(name, df)
+        if CONTRACTS[name].period_column:
+            out = out.hint("rebalance", PART)
+        with partition_overwrite(self.spark, "static"):
+            out.write.insertInto(self.table(name), overwrite=True)
 
     def append(self, name: str, df: DataFrame) -> None:
         self._with_part(name, df).write.insertInto(self.table(name), overwrite=False)
@@ -178,25 +196,43 @@ class Warehouse:
         """Initial fill of an empty table from an existing dataset."""
         self.append(name, df)
 
-    def upsert(self, name: str, batch: DataFrame, key: list[str] | None = None) -> None:
+    def upsert(self, name: str, batch: DataFrame, source: DataFrame | None = None) -> None:
         """Insert new keys and replace all columns of matching keys; never delete.
 
-        Only the months that hold batch keys are read and rewritten. The
-        batch must hold each key once.
+        Only the months that hold batch keys are read and rewritten. The batch
+        must hold each key once. With ``source`` the current rows come from
+        there instead of this warehouse, and only the changed months are stored.
         """
         c = CONTRACTS[name]
-        key = list(key or c.key)
+        key = list(c.key)
         batch = batch.select(*[F.col(n).cast(t).alias(n) for n, t in c.types.items()])
+        if not c.period_column:
+            current = self.read(name) if source is None else source.select(*c.columns)
+            merged = current.join(batch.select(*key), key, "left_anti").unionByName(batch)
+            self.replace_all(name, merged.checkpoint())  # it reads the table that it replaces
+            return
         months = self._months(batch, name)
         if not months:
             return
-        current = self.spark.table(self.table(name)).where(F.col(PART).isin(months)).select(*c.columns)
-        merged = current.join(batch.select(*key), key, "left_anti").unionByName(batch)
+        if source is None:
+            current = self.spark.table(self.table(name)).where(F.col(PART).isin(months))
+        else:
+            current = source.where(month_of(c.period_column).isin(months))
+        merged = current.select(*c.columns).join(batch.select(*key), key, "left_anti").unionByName(batch)
         self.write_months(name, merged)
 
-
-def check_unique(name: str, batch: DataFrame, key: list[str], limit: int = 1000) -> None:
-    """Raise KeyConflict when a key occurs more than once in ``batch``."""
-    dups = batch.groupBy(*key).count().where("count > 1").drop("count").limit(limit).collect()
-    if dups:
-        raise KeyConflict(name, ["|".join("" if v is None else str(v) for v in r) for r in dups])
+    def over(self, name: str, source: DataFrame) -> DataFrame:
+        """``source`` with the months that this warehouse holds in their place."""
+        c = CONTRACTS[name]
+        stored = self.read(name)
+        months = self._months(stored, name)
+        return source.select(*c.columns).where(~F.coalesce(month_of(c.period_column).isin(months), F.lit(False))).unionByName(stored)
+
+
+def check_unique(name: str, batch: DataFrame, key: list[str]) -> None:
+    """Raise KeyConflict when keys occur more than once in ``batch``."""
+    text = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("")) for k in key])
+    repeated = batch.groupBy(*key).count().where("count > 1").select(text.alias("key_text")).checkpoint()
+    count = repeated.count()
+    if count:
+        raise KeyConflict(name, repeated, count)

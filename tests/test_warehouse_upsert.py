@@ -53,7 +53,7 @@ def test_repeated_key_fails_and_leaves_target(spark):
     )
     audit = AuditLog(wh)
     result = load_extract(wh, "balance_extract", raw, audit.new_run_id(), audit)
-    assert result.status == "failed" and "2018-01-31|1" in result.error
+    assert result.status == "failed" and "1 repeated keys" in result.error
     assert _rows(wh.read("ft_balance_f")) == before
     events = {(r.scope, r.action_type, r.table_name) for r in audit.read().collect()}
     assert ("table", "failed", "ft_balance_f") in events
@@ -82,4 +82,4 @@ def test_check_unique_lists_keys(spark):
     df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "k bigint, v string")
     with pytest.raises(KeyConflict) as e:
         check_unique("t", df, ["k"])
-    assert e.value.keys == ["1"]
+    assert e.value.keys.collect() == [("1",)]
