@@ -15,9 +15,10 @@ are never read.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -39,7 +40,8 @@ SEEKABLE_MAGIC = 0x8F92EAB1
 #: Says in the seek table's footer that each frame has a checksum.
 HAS_CHECKSUMS = 0x80
 #: Distinct pieces of text whose ids a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
+COMMON = 12_000
 
 INDEX_SCHEMA = (
     "doc_id long, file_order int, file string, id_bytes int, first_frame int, frames int, "
@@ -48,46 +50,72 @@ INDEX_SCHEMA = (
 
 
 class Encoder:
-    """Encodes whole texts with a byte-level tokenizer file, remembering repeated pieces.
+    """Encodes whole texts with a byte-level tokenizer file, remembering the ids of repeated pieces.
 
-    No token spans a space between two characters that aren't white space, so the
-    text on either side is encoded on its own, the space going to the right.
+    Texts are cut where no token can span the cut: around single line breaks,
+    before single spaces, and between a letter or digit and a comma or full stop.
     """
 
+    CUT = "\0"
+    #: Pairs of punctuation marks that form one token although the text is cut between them.
+    PAIRS = (",,", "..", ",.", ".,")
+    #: The places that are borders of tokens whatever stands around them.
+    BORDERS = re.compile(r"(?<=[^\W_])(?=[,.])|(?<=\S)(?=[ \n]\S)")
+
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        self.plain, self.other = Memory(self._encode), Memory(self._encode)
+
+    def _encode(self, pieces: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch(pieces, add_special_tokens=False)
+        return [np.array(f.ids, self.dtype).tobytes() for f in found]
 
     def encode(self, text: str) -> bytes:
-        pieces = text.split(" ")
-        if not all(pieces) or any(p[0].isspace() or p[-1].isspace() for p in pieces):
-            pieces = _joined_at_white_space(pieces)
-        pieces[1:] = [" " + p for p in pieces[1:]]
-        try:
-            return b"".join([self.known[p] for p in pieces])
-        except KeyError:
-            self._learn(pieces)
-            return b"".join([self.known[p] for p in pieces])
-
-    def _learn(self, pieces: list[str]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
-        for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, self.dtype).tobytes()
-
-
-def _joined_at_white_space(pieces: list[str]) -> list[str]:
-    """Undo the splits at spaces that touch other white space."""
-    groups = [[pieces[0]]]
-    for left, right in zip(pieces, pieces[1:]):
-        if left and right and not left[-1].isspace() and not right[0].isspace():
-            groups.append([right])
-        else:
-            groups[-1].append(right)
-    return [" ".join(g) for g in groups]
+        cut = self.CUT
+        if cut in text:
+            return self._encode([text])[0]
+        if not any(pair in text for pair in self.PAIRS):
+            marked = text.replace(" ", cut + " ").replace(",", cut + ",").replace(".", cut + ".")
+            ids = self.plain.ids(marked.replace("\n", f"{cut}\n{cut}").split(cut), self._is_plain)
+            if ids is not None:
+                return ids
+        return self.other.ids(self.BORDERS.sub(cut, text).split(cut))
+
+    @staticmethod
+    def _is_plain(piece: str) -> bool:
+        """False where a cut next to the piece may part a token, as by other signs or more white space."""
+        return piece[-1:].isalnum() or piece in (",", ".", "\n")
+
+
+class Memory:
+    """Ids of pieces seen before. When it is full, pieces not used since it last was are forgotten."""
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+        self.encode = encode
+        self.common: dict[str, bytes] = {}  # the first ones seen, few enough for the processor's cache
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def ids(self, pieces: list[str], accept: Callable[[str], bool] | None = None) -> bytes | None:
+        """The joined ids of ``pieces``, or None if one isn't acceptable; all remembered ones are."""
+        recent = self.recent.get
+        found = [ids or recent(p) for ids, p in zip(map(self.common.get, pieces), pieces)]
+        if None not in found:
+            return b"".join(found)
+        missing = dict.fromkeys(p for p, ids in zip(pieces, found) if ids is None)
+        new = [p for p in missing if p not in self.older]
+        if accept and not all(map(accept, new)):
+            return None
+        if len(self.recent) > REMEMBERED:
+            self.recent, self.older = {}, self.recent
+            return self.ids(pieces, accept)
+        self.recent.update((p, self.older[p]) for p in missing if p in self.older)
+        self.recent.update(zip(new, self.encode(new)))
+        if len(self.common) < COMMON:
+            self.common.update((p, self.recent[p]) for p in missing)
+        return b"".join([ids or self.recent[p] for ids, p in zip(found, pieces)])
 
 
 @lru_cache(maxsize=2)
