@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache, partial
 
+import numpy as np
 import pandas as pd
 import regex
 import tiktoken
@@ -74,9 +75,11 @@ def encoding(ranks_path: str, pattern: str = PRE_TOKEN) -> tuple[tiktoken.Encodi
     return encoder, regex.compile(pattern)
 
 
-def encode_text(text: str | None, ranks_path: str) -> list[int]:
+def encode_text(text: str | None, ranks_path: str) -> np.ndarray:
+    """The ids of one text, four bytes each."""
     encoder, pattern = encoding(ranks_path)
-    return [i for piece in stitched_pieces(pattern, text or "") for i in encoder.encode_ordinary(piece)]
+    pieces = stitched_pieces(pattern, text or "")
+    return np.concatenate([encoder.encode_to_numpy(p, disallowed_special=()) for p in pieces]).astype(np.int32)
 
 
 def encode(ranks_path: str, text: str | Column = "text") -> Column:
@@ -98,6 +101,6 @@ def decode(ranks_path: str, ids: str | Column) -> Column:
     @F.pandas_udf("binary")
     def run(lists: pd.Series) -> pd.Series:
         encoder, _ = encoding(ranks_path)
-        return lists.map(lambda ids: None if ids is None else encoder.decode_bytes(list(ids)))
+        return lists.map(lambda ids: None if ids is None else encoder.decode_bytes(np.asarray(ids).tolist()))
 
     return run(ids)
