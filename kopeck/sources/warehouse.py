@@ -196,15 +196,17 @@ class Warehouse:
         """Initial fill of an empty table from an existing dataset."""
         self.append(name, df)
 
-    def upsert(self, name: str, batch: DataFrame, source: DataFrame | None = None) -> None:
+    def upsert(
+        self, name: str, batch: DataFrame, source: DataFrame | None = None, key: Iterable[str] | None = None
+    ) -> None:
         """Insert new keys and replace all columns of matching keys; never delete.
 
         Only the months that hold batch keys are read and rewritten. The batch
-        must hold each key once. With ``source`` the current rows come from
+        must hold each key once; ``key`` is the table's own by default. With ``source`` the current rows come from
         there instead of this warehouse, and only the changed months are stored.
         """
         c = CONTRACTS[name]
-        key = list(c.key)
+        key = list(key or c.key)
         batch = batch.select(*[F.col(n).cast(t).alias(n) for n, t in c.types.items()])
         if not c.period_column:
             current = self.read(name) if source is None else source.select(*c.columns)
