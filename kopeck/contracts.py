@@ -193,7 +193,8 @@ CONTRACTS: dict[str, TableContract] = {
         TableContract(
             "load_rejects",
             "logs",
-            "run_id string, table_name string, IDX bigint, column_name string, reason string, key_text string",
+            "run_id string, table_name string, IDX bigint, column_name string, reason string, key_text string, "
+            "delivery_no bigint",
         ),
     ]
 }

@@ -25,6 +25,7 @@ from kopeck.operators.upserts import changes_by_month, classify_changes
 from kopeck.operators.validity import rows_valid_on
 from kopeck.operators.versions import days_without_single_version, version_gaps_and_overlaps
 from kopeck.plans import form101 as f101
+from kopeck.plans.balances import daily_balances
 from kopeck.plans.marts import store_form101, store_turnover
 from kopeck.plans.turnover import daily_turnover, postings_in_roubles as _postings_in_roubles
 from kopeck.session import new_run_folder, unique_name
@@ -551,3 +552,37 @@ def reject_directory_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def f101_subtotals(spark: SparkSession, sf_dir: str, d: str | dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Form 101 added up by first-order account, by chapter and for the whole bank."""
     return f101.subtotals(f101_rows(spark, sf_dir, d))
+
+
+def f101_literal_vs_default_by_account(
+    spark: SparkSession, sf_dir: str, d: str | dt.date = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """How much the original Form 101 procedure overcounts each account."""
+    return f101.overcounted_accounts(_f101_detail(spark, sf_dir, [as_date(d)]))
+
+
+def account_daily_balances(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The closing balance of every account on each day it moved."""
+    t = TableFolder(spark, sf_dir)
+    return daily_balances(t.ft_posting_f, t.ft_balance_f, t.md_account_d)
+
+
+# ------------------------------------------------------------ chained loads
+def load_posting_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The posting table after a backlog of deliveries, of which later ones correct earlier ones."""
+    from kopeck.plans.audit import AuditLog
+    from kopeck.plans.loads import load_deliveries
+
+    t = TableFolder(spark, sf_dir)
+    wh = new_warehouse(spark)
+    load_deliveries(wh, t.read("posting_delivery"), AuditLog(wh), source=t.ft_posting_f)
+    return wh.over("ft_posting_f", t.ft_posting_f)
+
+
+def extracts_to_f101(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Form 101 for every month, after loading all extracts and rebuilding both marts."""
+    from kopeck.plans.audit import AuditLog
+    from kopeck.plans.loads import load_and_report
+
+    wh = new_warehouse(spark)
+    return load_and_report(wh, TableFolder(spark, sf_dir), AuditLog(wh))

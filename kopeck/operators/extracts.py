@@ -29,9 +29,10 @@ def _first_reason(*rules: tuple[Column, str]) -> Column:
     return out
 
 
-def parse_posting_extract(raw: DataFrame) -> DataFrame:
-    """Posting lines: date, two account keys and two amounts."""
+def parse_posting_extract(raw: DataFrame, *also: str) -> DataFrame:
+    """Posting lines: date, two account keys and two amounts, next to the columns ``also`` as they are."""
     df = raw.select(
+        *also,
         F.col("IDX").cast("bigint").alias("IDX"),
         parse_date("OPER_DATE").alias("oper_date"),
         parse_key("CREDIT_ACCOUNT_RK").alias("credit_account_rk"),
@@ -162,6 +163,20 @@ def collapse_postings(accepted_postings: DataFrame) -> DataFrame:
     )
 
 
+def last_delivered(parsed: DataFrame) -> DataFrame:
+    """One row per posting key: its sums in the last delivery with an accepted line for it.
+
+    Loading the deliveries one after another ends in the same rows.
+    """
+    key = ["oper_date", "credit_account_rk", "debet_account_rk"]
+    sums = parsed.where("reason is null").groupBy(*key, "DELIVERY_NO").agg(
+        F.sum("credit_amount").cast("decimal(19,2)").alias("credit_amount"),
+        F.sum("debet_amount").cast("decimal(19,2)").alias("debet_amount"),
+    )
+    last = F.max(F.struct("DELIVERY_NO", "credit_amount", "debet_amount")).alias("last")
+    return sums.groupBy(*key).agg(last).select(*key, "last.credit_amount", "last.debet_amount")
+
+
 def dedupe_rates(accepted_rates: DataFrame) -> DataFrame:
     """Distinct parsed rate rows; NULL equals NULL."""
     return accepted_rates.dropDuplicates()

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kopeck.sources.warehouse import Warehouse
@@ -34,9 +34,15 @@ class AuditLog:
         return uuid.uuid4().hex
 
     def event(self, run_id: str, scope: str, action_type: str, table_name: str | None = None, detail: str | None = None) -> None:
-        row = [(run_id, scope, table_name, action_type, self.clock(), detail)]
+        self.events(run_id, scope, action_type, table_name, [detail])
+
+    def events(
+        self, run_id: str, scope: str, action_type: str, table_name: str | None, details: Iterable[str | None]
+    ) -> None:
+        """Log one event per detail, all at once."""
+        now = self.clock()
         df = self.wh.spark.createDataFrame(
-            row,
+            [(run_id, scope, table_name, action_type, now, detail) for detail in details],
             "run_id string, scope string, table_name string, action_type string, action_date timestamp, detail string",
         )
         self.wh.append("logs_events", df)
@@ -79,3 +85,21 @@ def run_history(events: DataFrame, scope: str = "run") -> DataFrame:
         F.coalesce("tables_ok", F.lit(0)).cast("bigint").alias("tables_ok"),
         F.coalesce("tables_failed", F.lit(0)).cast("bigint").alias("tables_failed"),
     )
+
+
+def job_history(events: DataFrame, jobs: Sequence[str] = ("refresh", "export", "import")) -> DataFrame:
+    """One row per run of the given jobs, numbered by start: its times, status and what failed."""
+    ends = F.col("action_type").isin("finish", "failed")
+    failed = F.col("action_type") == "failed"
+    runs = (
+        events.where(F.col("scope").isin(*jobs))
+        .groupBy("run_id", F.col("scope").alias("job"))
+        .agg(
+            F.min(F.when(F.col("action_type") == "start", F.col("action_date"))).alias("started_at"),
+            F.max(F.when(ends, F.col("action_date"))).alias("finished_at"),
+            F.when(F.max(failed), "failed").when(F.max(ends), "ok").otherwise("running").alias("status"),
+            F.max(F.when(failed, F.col("detail"))).alias("message"),
+        )
+    )
+    number = F.row_number().over(Window.orderBy("started_at", "run_id")).cast("bigint")
+    return runs.select(number.alias("run_no"), "job", "run_id", "started_at", "finished_at", "status", "message")

@@ -286,3 +286,25 @@ def subtotals(report: DataFrame) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def overcounted_accounts(detail: DataFrame) -> DataFrame:
+    """Accounts whose balance the original procedure counted once per turnover day, by Form 101 group."""
+    amount = "decimal(38,10)"
+    opening = F.when(F.col("is_rouble"), F.col("balance_in")).otherwise(F.col("balance_in") * F.col("reduced_cource"))
+    known = F.when(F.col("currency_code").isNotNull(), opening)  # closing totals leave out a missing code
+    sums = (
+        detail.where("active_days > 1")
+        .groupBy("date_from", "chapter", "num_sc", "a_p", "account_rk")
+        .agg(
+            F.max("active_days").cast("bigint").alias("active_days"),
+            F.sum(opening).cast(amount).alias("bal_in_total"),
+            F.coalesce(F.sum(known), F.lit(0)).cast(amount).alias("known_total"),
+        )
+    )
+    return sums.where("bal_in_total != 0").select(
+        "date_from", "chapter", "num_sc", F.col("a_p").cast(MART_MEASURE).alias("a_p"), "account_rk", "active_days",
+        "bal_in_total",
+        (F.col("bal_in_total") * F.col("active_days")).cast(amount).alias("literal_bal_in_total"),
+        (F.col("known_total") * (F.col("active_days") - 1)).cast(amount).alias("bal_out_difference"),
+    )

@@ -12,14 +12,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kopeck.contracts import CONTRACTS, EXTRACT_TARGETS
+from kopeck.functions.calendar import months_between
 from kopeck.operators import extracts as ex
 from kopeck.operators.directories import parse_directory
 from kopeck.plans.audit import AuditLog
+from kopeck.plans.marts import rebuild_form101, rebuild_turnover
 from kopeck.sources.delimited import read_legacy_delimited
 from kopeck.sources.warehouse import KeyConflict, Warehouse, check_unique
 
@@ -154,6 +157,8 @@ def upsert_directory(wh: Warehouse, table: str, delivery: DataFrame, audit: Audi
 
 
 LEGACY_TABLES = ("md_currency_d", "md_ledger_account_s")
+#: Deliveries of the directories, and the tables they update.
+DIRECTORY_DELIVERIES = {"currency_extract": "md_currency_d", "ledger_extract": "md_ledger_account_s"}
 
 
 def load_all(
@@ -195,3 +200,69 @@ def load_one(
     audit.event(run_id, "run", "finish" if result.status == "ok" else "failed", detail=result.error)
     return result
 
+
+
+def load_deliveries(wh: Warehouse, raw: DataFrame, audit: AuditLog, source: DataFrame | None = None) -> LoadResult:
+    """Catch up on numbered posting deliveries with a single upsert, as one audited run.
+
+    A later delivery replaces the amounts of an earlier one, so only the last
+    delivery of each key is written. ``source`` is as in ``load_extract``.
+    """
+    target = EXTRACT_TARGETS["posting_extract"]
+    result, run_id = LoadResult(target), audit.new_run_id()
+    with audit.step(run_id, "run"):
+        parsed = ex.parse_posting_extract(raw, "DELIVERY_NO").checkpoint()
+        lines = parsed.groupBy("DELIVERY_NO").agg(F.count("*").alias("n"), F.count("reason").alias("bad")).collect()
+        result.rows_read, result.rows_rejected = sum(r["n"] for r in lines), sum(r["bad"] for r in lines)
+        names = [f"delivery {n}" for n in sorted(r["DELIVERY_NO"] for r in lines)]
+        audit.events(run_id, "table", "start", target, names)
+        try:
+            rejects = parsed.where("reason is not null")
+            _set_aside(wh, run_id, target, rejects.select("IDX", "reason", F.col("DELIVERY_NO").alias("delivery_no")))
+            batch = ex.last_delivered(parsed).checkpoint()
+            wh.upsert(target, batch, source)
+            result.rows_written = batch.count()
+        except Exception:
+            audit.events(run_id, "table", "failed", target, names)
+            raise
+        audit.events(run_id, "table", "finish", target, names)
+    return result
+
+
+class UpdatedTables:
+    """The tables of ``source`` with the months and directories that a warehouse holds in their place."""
+
+    def __init__(self, wh: Warehouse, source):
+        self.wh = wh
+        self.source = source
+
+    def read(self, name: str) -> DataFrame:
+        return self.wh.over(name, self.source.read(name)) if CONTRACTS[name].period_column else self.wh.read(name)
+
+
+def load_and_report(wh: Warehouse, source, audit: AuditLog) -> DataFrame:
+    """Load all six extracts, then rebuild the turnover mart and Form 101 for every month, as one audited run.
+
+    ``source`` reads the extracts and the current detail tables by name. A
+    failed load ends the run before either mart is touched.
+    """
+    run_id = audit.new_run_id()
+    with audit.step(run_id, "run"):
+        for extract, target in EXTRACT_TARGETS.items():
+            result = load_extract(wh, extract, source.read(extract), run_id, audit, source.read(target))
+            if result.status != "ok":
+                raise RuntimeError(result.error)
+        for delivery, table in DIRECTORY_DELIVERIES.items():
+            wh.replace_all(table, source.read(table))
+            lines = partial(parse_directory, source.read(delivery), table)
+            result = _load_directory(wh, table, lines, wh.upsert, run_id, audit)
+            if result.status != "ok":
+                raise RuntimeError(result.error)
+        detail = UpdatedTables(wh, source)
+        first, last = detail.read("ft_posting_f").agg(F.min("oper_date"), F.max("oper_date")).first()
+        if first is None:
+            return wh.read("dm_f101_round_f")
+        with audit.step(run_id, "table", "dm_account_turnover_f"):
+            rebuild_turnover(wh, first, last, detail)
+        with audit.step(run_id, "table", "dm_f101_round_f"):
+            return rebuild_form101(wh, months_between(first, last), detail=detail)

@@ -112,7 +112,8 @@ def read_text_csv(
 ) -> DataFrame:
     """Read headed delimited files; every field text unless a schema is given.
 
-    Empty fields read as NULL, or as empty text with ``keep_empty``.
+    Empty fields read as NULL, or as empty text with ``keep_empty``. With a
+    schema, a value that doesn't fit its type fails the read.
     """
     reader = (
         spark.read.option("header", True)
@@ -125,7 +126,7 @@ def read_text_csv(
         .option("encoding", "UTF-8")
     )
     if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", False)
+        reader = reader.schema(schema).option("enforceSchema", False).option("mode", "FAILFAST")
     df = reader.csv(folder)
     if not keep_empty:
         return df
