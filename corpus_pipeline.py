@@ -48,9 +48,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each text, with a check that they decode to its bytes."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = docs.select(*COLUMNS, bpe.encode(ranks, text_or_empty()).alias("ids"))
-    whole = bpe.decode(ranks, "ids") == F.encode(text_or_empty(), "UTF-8")
-    return encoded.select("doc_id", "lang", "source", "ids", whole.alias("decodes"))
+    done = docs.select(*COLUMNS, bpe.encode_and_decode(ranks, text_or_empty()).alias("bpe"))
+    whole = F.col("bpe.decoded") == text_or_empty().cast("binary")
+    return done.select("doc_id", "lang", "source", "bpe.ids", whole.alias("decodes"))
 
 
 STAGES = [

@@ -95,12 +95,31 @@ def encode(ranks_path: str, text: str | Column = "text") -> Column:
     return run(text)
 
 
+def decode_ids(ids: np.ndarray | None, ranks_path: str) -> bytes | None:
+    """The raw bytes of one list of ids, joined."""
+    encoder, _ = encoding(ranks_path)
+    return None if ids is None else encoder.decode_bytes(np.asarray(ids).tolist())
+
+
 def decode(ranks_path: str, ids: str | Column) -> Column:
     """The bytes that token ids stand for; null ids give null."""
 
     @F.pandas_udf("binary")
     def run(lists: pd.Series) -> pd.Series:
-        encoder, _ = encoding(ranks_path)
-        return lists.map(lambda ids: None if ids is None else encoder.decode_bytes(np.asarray(ids).tolist()))
+        return lists.map(lambda ids: decode_ids(ids, ranks_path))
 
     return run(ids)
+
+
+def encode_and_decode(ranks_path: str, text: str | Column = "text") -> Column:
+    """A struct of each text's ids, as ``encode`` gives them, and the bytes ``decoded`` from those ids.
+
+    Both steps share one Python process per task, so the ids leave it only once.
+    """
+
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def run(texts: pd.Series) -> pd.DataFrame:
+        ids = texts.map(lambda t: encode_text(t, ranks_path))
+        return pd.DataFrame({"ids": ids, "decoded": ids.map(lambda i: decode_ids(i, ranks_path))})
+
+    return run(text)

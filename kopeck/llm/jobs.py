@@ -56,12 +56,12 @@ def bpe_round_trip(spark: SparkSession, folder: str, ranks_path: str | None = No
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = TableFolder(spark, folder).documents
-    encoded = docs.select("doc_id", bpe.encode(path, text_or_empty()).alias("ids"))
-    return encoded.select(
+    done = docs.select("doc_id", bpe.encode_and_decode(path, text_or_empty()).alias("bpe"))
+    return done.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(path, "ids"), 256).alias("decoded_sha256"),
+        F.size("bpe.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("bpe.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("bpe.decoded", 256).alias("decoded_sha256"),
     )
 
 

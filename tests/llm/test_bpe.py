@@ -3,7 +3,7 @@ import random
 
 import regex
 
-from kopeck.llm.bpe import PRE_TOKEN, decode, encode, encoding, stitched_pieces
+from kopeck.llm.bpe import PRE_TOKEN, decode, encode, encode_and_decode, encoding, stitched_pieces
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
@@ -24,4 +24,8 @@ def test_round_trip(odd_docs, no_docs):
     for row in ids.select("text", "ids", decode(RANKS, "ids").alias("bytes")).collect():
         assert row["ids"] == encoder.encode_ordinary(row["text"] or "")
         assert bytes(row["bytes"]) == (row["text"] or "").encode()
-    assert no_docs.select(encode(RANKS)).count() == 0
+    both = odd_docs.select("text", encode_and_decode(RANKS).alias("bpe")).select("text", "bpe.*")
+    for row in both.collect():
+        assert row["ids"] == encoder.encode_ordinary(row["text"] or "")
+        assert bytes(row["decoded"]) == (row["text"] or "").encode()
+    assert no_docs.select(encode(RANKS), encode_and_decode(RANKS)).count() == 0
