@@ -11,12 +11,12 @@ crosses a pre-token boundary. Decoding joins the raw bytes of the ids.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache, partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column
@@ -28,6 +28,9 @@ CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 256
 #: Characters after a boundary that can decide whether it is one.
 LOOKAHEAD = 4
+#: Ids or bytes that a task gathers before it hands them on.
+BLOCK = 1 << 18
+IDS = pa.list_(pa.int32())
 
 
 def chunk_boundaries(pattern: regex.Pattern, text: str, span: tuple[int, int]) -> list[int]:
@@ -82,31 +85,45 @@ def encode_text(text: str | None, ranks_path: str) -> np.ndarray:
     return np.concatenate([encoder.encode_to_numpy(p, disallowed_special=()) for p in pieces]).astype(np.int32)
 
 
+def decode_ids(ids: list[int] | np.ndarray | None, ranks_path: str) -> bytes | None:
+    """The raw bytes of one list of ids, joined."""
+    encoder, _ = encoding(ranks_path)
+    return None if ids is None else encoder.decode_bytes(np.asarray(ids, np.int32).tolist())
+
+
+def _arrays(results: Iterable, length: Callable[..., int], kind: pa.DataType) -> Iterator[pa.Array]:
+    """Hand results on in arrays of about ``BLOCK`` items, so that a batch's results never pile up."""
+    block, size = [], 0
+    for result in results:
+        block.append(result)
+        size += length(result)
+        if size >= BLOCK:
+            yield pa.array(block, kind)
+            block, size = [], 0
+    yield pa.array(block, kind)
+
+
 def encode(ranks_path: str, text: str | Column = "text") -> Column:
     """Token ids of each text as array<int>, without special tokens; a null text counts as empty.
 
     ``ranks_path`` names a file of base64 tokens and ranks that every executor can read.
     """
 
-    @F.pandas_udf("array<int>")
-    def run(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: encode_text(t, ranks_path))
+    @F.arrow_udf("array<int>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ids = (encode_text(t.as_py(), ranks_path) for batch in batches for t in batch)
+        yield from _arrays(ids, len, IDS)
 
     return run(text)
 
 
-def decode_ids(ids: np.ndarray | None, ranks_path: str) -> bytes | None:
-    """The raw bytes of one list of ids, joined."""
-    encoder, _ = encoding(ranks_path)
-    return None if ids is None else encoder.decode_bytes(np.asarray(ids).tolist())
-
-
 def decode(ranks_path: str, ids: str | Column) -> Column:
     """The bytes that token ids stand for; null ids give null."""
 
-    @F.pandas_udf("binary")
-    def run(lists: pd.Series) -> pd.Series:
-        return lists.map(lambda ids: decode_ids(ids, ranks_path))
+    @F.arrow_udf("binary")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        texts = (decode_ids(i.as_py(), ranks_path) for batch in batches for i in batch)
+        yield from _arrays(texts, lambda t: len(t or b""), pa.binary())
 
     return run(ids)
 
@@ -117,9 +134,13 @@ def encode_and_decode(ranks_path: str, text: str | Column = "text") -> Column:
     Both steps share one Python process per task, so the ids leave it only once.
     """
 
-    @F.pandas_udf("ids array<int>, decoded binary")
-    def run(texts: pd.Series) -> pd.DataFrame:
-        ids = texts.map(lambda t: encode_text(t, ranks_path))
-        return pd.DataFrame({"ids": ids, "decoded": ids.map(lambda i: decode_ids(i, ranks_path))})
+    def both(text: str | None) -> dict:
+        ids = encode_text(text, ranks_path)
+        return {"ids": ids, "decoded": decode_ids(ids, ranks_path)}
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        results = (both(t.as_py()) for batch in batches for t in batch)
+        yield from _arrays(results, lambda r: len(r["ids"]), pa.struct({"ids": IDS, "decoded": pa.binary()}))
 
     return run(text)

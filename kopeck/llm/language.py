@@ -144,7 +144,7 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _model(samples: tuple[tuple[str, str], ...]) -> Model:
     return Model(samples)
 
