@@ -15,6 +15,9 @@ anchor, and form its region.
    copied passage, the texts of the regions are gathered and their suffixes are
    sorted: by a multikey quicksort down to a shallow depth, then by blind tries,
    which look at nothing but the places where suffixes branch.
+4. An anchor with very many regions, such as the border of a passage in a third of
+   all documents, would outgrow one task. Its strings are dealt out one by one,
+   by 128-bit digests, and tasks send only the earliest of equal ones.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame, Window
@@ -37,6 +41,8 @@ PIECE = 24
 SHALLOW = 16
 #: Suffixes sorted at a time, which bounds memory.
 SORTED_AT_ONCE = 400_000
+#: Regions of an anchor from which its strings are dealt out one by one.
+CROWDED = 5_000
 #: Stands for a null id; sorts before all others.
 NO_ID = -(1 << 63)
 
@@ -191,13 +197,32 @@ def _repeated_strings(key, ids, first, at, texts) -> tuple[np.ndarray, np.ndarra
     return ids[row[heads]], start[heads], start[tails]
 
 
+def _repeated_digests(key, ids, first, rest) -> np.ndarray:
+    """Which strings equal an earlier one by both halves of their digests, ``key`` and ``rest``."""
+    order = np.lexsort((first, ids, rest, key))
+    new = _starts(key[order], rest[order])
+    earliest = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    again = np.zeros(len(order), bool)
+    again[order] = (ids[order] != ids[earliest]) | (first[order] != first[earliest])
+    return again
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of complete keys; rows arrive sorted by key, id and first."""
+    """Find the repeated strings of complete keys; rows are those of ``COMPARED``, sorted by key, id and first."""
     held = None
 
     def found(table: pa.Table) -> pa.RecordBatch:
-        key, ids, first, at = (table.column(i).to_numpy() for i in range(4))
-        runs = _repeated_strings(key, ids, first.astype(np.int64), at.astype(np.int64), table.column(4).to_pylist())
+        size = pc.fill_null(pc.binary_length(table.column(4)), 0).to_numpy()
+        known, single, region = (table.filter(pa.array(m)) for m in (size == 0, size == DIGEST_HALF, size >= LENGTH))
+        runs = [tuple(known.column(i).to_numpy() for i in (1, 2, 3))]
+        if single.num_rows:
+            key, ids, first = (single.column(i).to_numpy() for i in range(3))
+            again = _repeated_digests(key, ids, first, np.frombuffer(b"".join(single.column(4).to_pylist()), np.int64))
+            runs.append((ids[again], first[again], first[again]))
+        if region.num_rows:
+            key, ids, first, at = (region.column(i).to_numpy().astype(np.int64) for i in range(4))
+            runs.append(_repeated_strings(key, ids, first, at, region.column(4).to_pylist()))
+        runs = map(np.concatenate, zip(*runs))
         kinds = [pa.int64(), pa.int32(), pa.int32()]
         return pa.RecordBatch.from_arrays([pa.array(r, k) for r, k in zip(runs, kinds)], ["id", "first", "last"])
 
@@ -227,17 +252,62 @@ def _packed(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(pack, "id long, packed binary")
 
 
+#: Bytes of a digest beside those that are the key.
+DIGEST_HALF = 8
+#: What is compared under a key. ``bytes`` is the text of a region, or half the digest of a
+#: single string, or null for a run that is known to be repeated; ``at`` is then its last string.
+COMPARED = "key long, id long, first int, at int, bytes binary"
+
+
+def _compared(*columns) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+    names = [c.split()[0] for c in COMPARED.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+
+def _single_strings(regions: list[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
+    """The earliest of equal strings in regions (id, first, bytes), and the runs of all others."""
+    counts = np.array([len(text) - LENGTH + 1 for _, _, text in regions])
+    row = np.repeat(np.arange(len(regions)), counts)
+    offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    ids = np.array([doc for doc, _, _ in regions], np.int64)[row]
+    start = np.array([first for _, first, _ in regions], np.int64)[row] + offset
+    digest = xxhash.xxh3_128_digest
+    digests = b"".join([digest(text[i : i + LENGTH]) for _, _, text in regions for i in range(len(text) - LENGTH + 1)])
+    key, rest = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+    again = _repeated_digests(key, ids, start, rest)
+    sent = np.flatnonzero(~again)
+    halves = [digests[16 * i + DIGEST_HALF : 16 * i + 16] for i in sent.tolist()]
+    yield _compared(key[sent], ids[sent], start[sent], start[sent], halves)
+    new = _starts(row)
+    heads = np.flatnonzero(again & (new | np.concatenate([[True], ~again[:-1]])))
+    tails = np.flatnonzero(again & np.concatenate([new[1:] | ~again[1:], [True]]))
+    mixed = start[heads] * 0x9E3779B1 + ids[heads]  # these need no comparison and go anywhere
+    yield _compared(mixed, ids[heads], start[heads], start[tails], [None] * len(heads))
+
+
 def _region_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts of regions; those of crowded anchors are taken apart into strings."""
     unpack = zstandard.ZstdDecompressor()
+    crowded, strings = [], 0
     for batch in batches:
         rows = []
         for doc, packed, regions in zip(*(c.to_pylist() for c in batch.columns)):
             data = unpack.decompress(packed)
-            rows += [(r["key"], doc, r["first"], r["at"], data[r["first"] : r["last"] + LENGTH]) for r in regions]
+            for r in regions:
+                text = data[r["first"] : r["last"] + LENGTH]
+                if not r["crowded"]:
+                    rows.append((r["key"], doc, r["first"], r["at"], text))
+                    continue
+                crowded.append((doc, r["first"], text))
+                strings += len(text) - LENGTH + 1
+                if strings >= SORTED_AT_ONCE:
+                    yield from _single_strings(crowded)
+                    crowded, strings = [], 0
         if rows:
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-            names = ["key", "id", "first", "at", "bytes"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+            yield _compared(*zip(*rows))
+    if crowded:
+        yield from _single_strings(crowded)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,18 +351,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     regions = (
         texts.mapInArrow(_regions, REGIONS)
         .withColumn("several", F.first("region").over(whole_key) != F.last("region").over(whole_key))
+        .withColumn("crowded", F.count("*").over(whole_key) > CROWDED)
         .withColumn("origin", F.first(F.struct("id", "first")).over(by_region))
         .withColumn("again", F.col("done") | (F.struct("id", "first") != F.col("origin")))
         .filter("again or several")
-        .select("again", "key", "id", "first", "last", "at")
+        .select("again", "crowded", "key", "id", "first", "last", "at")
     )
     regions = stored(regions, "repeat-regions")
-    open_regions = (
-        regions.filter("not again").groupBy("id").agg(F.collect_list(F.struct("key", "first", "last", "at")).alias("regions"))
-    )
+    region = F.struct("key", "first", "last", "at", "crowded")
+    open_regions = regions.filter("not again").groupBy("id").agg(F.collect_list(region).alias("regions"))
     gathered = _packed(texts).join(open_regions, "id").select("id", "packed", "regions")
     runs = (
-        gathered.mapInArrow(_region_texts, "key long, id long, first int, at int, bytes binary")
+        gathered.mapInArrow(_region_texts, COMPARED)
         .repartition("key")
         .sortWithinPartitions("key", "id", "first")
         .mapInArrow(_compare, "id long, first int, last int")

@@ -1,7 +1,12 @@
+import os
 import random
+import tempfile
+from collections import Counter
 
 import numpy as np
+from pyspark import TaskContext
 
+from kopeck.llm import suffixes
 from kopeck.llm.suffixes import LENGTH, remove_repeats, sort_suffixes
 
 
@@ -50,6 +55,33 @@ def test_repetitive_and_short_texts(spark):
     check(spark, [(1, "a" * 500), (2, "ab" * 300), (3, "ba" * 60 + "a" * 150), (4, None), (5, ""), (6, "x" * 99), (7, "x" * 100)])
 
 
+def test_crowded_anchors_are_spread(spark, monkeypatch):
+    """Texts around a common passage: no key may gather a row from each of them."""
+    rng = random.Random(6)
+    passage = " ".join(str(i * i) for i in range(60))
+
+    def prose(n):
+        return "".join(rng.choice("abcde ") for _ in range(n))
+
+    ends = [prose(150) for _ in range(40)]
+    rows = [(i, prose(150) + passage + (rng.choice(ends) if i % 3 else prose(150))) for i in range(300)]
+    monkeypatch.setattr(suffixes, "CROWDED", 50)
+    folder = tempfile.mkdtemp(prefix="compared-")
+    compare = suffixes._compare
+
+    def counted(batches):
+        tables = list(batches)
+        keys = Counter(k for b in tables for k in b.column(0).to_pylist())
+        with open(os.path.join(folder, str(TaskContext.get().taskAttemptId())), "w") as file:
+            file.write(str(max(keys.values(), default=0)))
+        yield from compare(iter(tables))
+
+    monkeypatch.setattr(suffixes, "_compare", counted)
+    check(spark, rows)
+    largest = [int(open(os.path.join(folder, name)).read()) for name in os.listdir(folder)]
+    assert 0 < max(largest) <= 50
+
+
 def test_repeated_rows_are_one_document(spark):
     text = " ".join(str(i * i) for i in range(300))
     rows = [(1, "start " + text[:600]), (2, text), (3, text[300:] + " end"), (3, text[300:] + " end")]
