@@ -93,34 +93,45 @@ def _starts(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
-REGIONS = "done boolean, key long, region long, id long, first int, last int, at int"
+def _ranks(ids: np.ndarray, twins: np.ndarray) -> np.ndarray:
+    """Numbers in the order of documents; rows with the same id and twin share one."""
+    order = np.lexsort((twins, ids))
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.cumsum(_starts(ids[order], twins[order]))
+    return ranks
+
+
+#: ``twin``, a hash of the text, tells apart documents that have the same id or none.
+REGIONS = "done boolean, key long, region long, id long, twin long, first int, last int, at int"
 
 
 def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regions of all texts; those repeated within the batch are joined to longer ones and marked as done."""
     for batch in batches:
         parts = []
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        ids, twins = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        for number, text in enumerate(batch.column(2)):
             data = (text.as_py() or "").encode("utf-8", "surrogatepass")
             key, first, last, at = anchor_regions(np.frombuffer(data, np.uint8))
             spans = zip(first.tolist(), (last + LENGTH).tolist(), (at - first).tolist())
             region = np.array([xxhash.xxh3_64_intdigest(data[a:b], seed) for a, b, seed in spans], np.uint64)
-            parts.append((key.view(np.int64), region.view(np.int64), np.full(len(key), doc), first, last, at))
+            parts.append((key.view(np.int64), region.view(np.int64), np.full(len(key), number), first, last, at))
         if not parts:
             continue
-        key, region, ids, first, last, at = map(np.concatenate, zip(*parts))
-        order = np.lexsort((first, ids, region, key))
+        key, region, row, first, last, at = map(np.concatenate, zip(*parts))
+        doc, ids, twins = _ranks(ids, twins)[row], ids[row], twins[row]
+        order = np.lexsort((first, doc, region, key))
         new = _starts(key[order], region[order])
         origin = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
         again = np.zeros(len(order), bool)
-        again[order] = (ids[order] != ids[origin]) | (first[order] != first[origin])
-        rows = [np.zeros((~again).sum(), bool), *(c[~again] for c in (key, region, ids, first, last, at))]
-        heads = np.flatnonzero(again & (_starts(ids) | np.concatenate([[True], ~again[:-1]])))
-        tails = np.flatnonzero(again & np.concatenate([_starts(ids)[1:] | ~again[1:], [True]]))
-        mixed = (first[heads] * 0x9E3779B1 + ids[heads]).astype(np.int64)
-        done = [np.ones(len(heads), bool), mixed, mixed, ids[heads], first[heads], last[tails], first[heads]]
+        again[order] = (doc[order] != doc[origin]) | (first[order] != first[origin])
+        rows = [np.zeros((~again).sum(), bool), *(c[~again] for c in (key, region, ids, twins, first, last, at))]
+        heads = np.flatnonzero(again & (_starts(row) | np.concatenate([[True], ~again[:-1]])))
+        tails = np.flatnonzero(again & np.concatenate([_starts(row)[1:] | ~again[1:], [True]]))
+        mixed = (first[heads] * 0x9E3779B1 + ids[heads] + twins[heads]).astype(np.int64)
+        done = [np.ones(len(heads), bool), mixed, mixed, ids[heads], twins[heads], first[heads], last[tails], first[heads]]
         columns = [np.concatenate(c) for c in zip(rows, done)]
-        kinds = [pa.bool_(), *[pa.int64()] * 3, *[pa.int32()] * 3]
+        kinds = [pa.bool_(), *[pa.int64()] * 4, *[pa.int32()] * 3]
         names = [c.split()[0] for c in REGIONS.split(", ")]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
@@ -165,10 +176,10 @@ def sort_suffixes(strings: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, n
         tie = np.cumsum(starts)
 
 
-def _repeated_strings(key, ids, first, at, texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs (id, first, last) of strings that an earlier row of the same key holds at the same place.
+def _repeated_strings(key, doc, first, at, texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs (row, first, last) of strings that an earlier row of the same key holds at the same place.
 
-    Rows are sorted by key, id and first.
+    Rows are sorted by key, document and first.
     """
     counts = np.array([len(t) for t in texts]) - LENGTH + 1
     row = np.repeat(np.arange(len(key)), counts)
@@ -190,41 +201,44 @@ def _repeated_strings(key, ids, first, at, texts) -> tuple[np.ndarray, np.ndarra
         order, head = sort_suffixes(windows[base[row[some]] + offset[some]], group[some])
         members = some[order]
         earliest = np.minimum.reduceat(members, np.flatnonzero(head))[np.cumsum(head) - 1]
-        again[members] = (ids[row[members]] != ids[row[earliest]]) | (start[members] != start[earliest])
+        again[members] = (doc[row[members]] != doc[row[earliest]]) | (start[members] != start[earliest])
     new = _starts(row)
     heads = np.flatnonzero(again & (new | np.concatenate([[True], ~again[:-1]])))
     tails = np.flatnonzero(again & np.concatenate([new[1:] | ~again[1:], [True]]))
-    return ids[row[heads]], start[heads], start[tails]
+    return row[heads], start[heads], start[tails]
 
 
-def _repeated_digests(key, ids, first, rest) -> np.ndarray:
+def _repeated_digests(key, doc, first, rest) -> np.ndarray:
     """Which strings equal an earlier one by both halves of their digests, ``key`` and ``rest``."""
-    order = np.lexsort((first, ids, rest, key))
+    order = np.lexsort((first, doc, rest, key))
     new = _starts(key[order], rest[order])
     earliest = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
     again = np.zeros(len(order), bool)
-    again[order] = (ids[order] != ids[earliest]) | (first[order] != first[earliest])
+    again[order] = (doc[order] != doc[earliest]) | (first[order] != first[earliest])
     return again
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Find the repeated strings of complete keys; rows are those of ``COMPARED``, sorted by key, id and first."""
+    """Find the repeated strings of complete keys; rows are those of ``COMPARED``, sorted by key, document and first."""
     held = None
 
     def found(table: pa.Table) -> pa.RecordBatch:
-        size = pc.fill_null(pc.binary_length(table.column(4)), 0).to_numpy()
+        size = pc.fill_null(pc.binary_length(table.column(5)), 0).to_numpy()
         known, single, region = (table.filter(pa.array(m)) for m in (size == 0, size == DIGEST_HALF, size >= LENGTH))
-        runs = [tuple(known.column(i).to_numpy() for i in (1, 2, 3))]
+        runs = [tuple(known.column(i).to_numpy() for i in (1, 2, 3, 4))]
         if single.num_rows:
-            key, ids, first = (single.column(i).to_numpy() for i in range(3))
-            again = _repeated_digests(key, ids, first, np.frombuffer(b"".join(single.column(4).to_pylist()), np.int64))
-            runs.append((ids[again], first[again], first[again]))
+            key, ids, twins, first = (single.column(i).to_numpy() for i in range(4))
+            rest = np.frombuffer(b"".join(single.column(5).to_pylist()), np.int64)
+            again = _repeated_digests(key, _ranks(ids, twins), first, rest)
+            runs.append((ids[again], twins[again], first[again], first[again]))
         if region.num_rows:
-            key, ids, first, at = (region.column(i).to_numpy().astype(np.int64) for i in range(4))
-            runs.append(_repeated_strings(key, ids, first, at, region.column(4).to_pylist()))
-        runs = map(np.concatenate, zip(*runs))
-        kinds = [pa.int64(), pa.int32(), pa.int32()]
-        return pa.RecordBatch.from_arrays([pa.array(r, k) for r, k in zip(runs, kinds)], ["id", "first", "last"])
+            key, ids, twins, first, at = (region.column(i).to_numpy().astype(np.int64) for i in range(5))
+            row, start, stop = _repeated_strings(key, _ranks(ids, twins), first, at, region.column(5).to_pylist())
+            runs.append((ids[row], twins[row], start, stop))
+        columns = map(np.concatenate, zip(*runs))
+        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+        names = ["id", "twin", "first", "last"]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -241,49 +255,50 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """Columns id and packed, the compressed bytes of each text, which take less room on their way."""
+    """Columns id, twin and packed, the compressed bytes of each text, which take less room on their way."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            texts = [compressor.compress((t.as_py() or "").encode("utf-8", "surrogatepass")) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["id", "packed"])
+            texts = [compressor.compress((t.as_py() or "").encode("utf-8", "surrogatepass")) for t in batch.column(2)]
+            columns = [batch.column(0), batch.column(1), pa.array(texts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "twin", "packed"])
 
-    return docs.mapInArrow(pack, "id long, packed binary")
+    return docs.mapInArrow(pack, "id long, twin long, packed binary")
 
 
 #: Bytes of a digest beside those that are the key.
 DIGEST_HALF = 8
 #: What is compared under a key. ``bytes`` is the text of a region, or half the digest of a
 #: single string, or null for a run that is known to be repeated; ``at`` is then its last string.
-COMPARED = "key long, id long, first int, at int, bytes binary"
+COMPARED = "key long, id long, twin long, first int, at int, bytes binary"
 
 
 def _compared(*columns) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+    kinds = [*[pa.int64()] * 3, pa.int32(), pa.int32(), pa.binary()]
     names = [c.split()[0] for c in COMPARED.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
-def _single_strings(regions: list[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
-    """The earliest of equal strings in regions (id, first, bytes), and the runs of all others."""
-    counts = np.array([len(text) - LENGTH + 1 for _, _, text in regions])
+def _single_strings(regions: list[tuple[int, int, int, bytes]]) -> Iterator[pa.RecordBatch]:
+    """The earliest of equal strings in regions (id, twin, first, bytes), and the runs of all others."""
+    counts = np.array([len(text) - LENGTH + 1 for *_, text in regions])
     row = np.repeat(np.arange(len(regions)), counts)
     offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-    ids = np.array([doc for doc, _, _ in regions], np.int64)[row]
-    start = np.array([first for _, first, _ in regions], np.int64)[row] + offset
+    ids, twins, first = (np.array(c, np.int64)[row] for c in list(zip(*regions))[:3])
+    start = first + offset
     digest = xxhash.xxh3_128_digest
-    digests = b"".join([digest(text[i : i + LENGTH]) for _, _, text in regions for i in range(len(text) - LENGTH + 1)])
+    digests = b"".join([digest(text[i : i + LENGTH]) for *_, text in regions for i in range(len(text) - LENGTH + 1)])
     key, rest = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-    again = _repeated_digests(key, ids, start, rest)
+    again = _repeated_digests(key, _ranks(ids, twins), start, rest)
     sent = np.flatnonzero(~again)
     halves = [digests[16 * i + DIGEST_HALF : 16 * i + 16] for i in sent.tolist()]
-    yield _compared(key[sent], ids[sent], start[sent], start[sent], halves)
+    yield _compared(key[sent], ids[sent], twins[sent], start[sent], start[sent], halves)
     new = _starts(row)
     heads = np.flatnonzero(again & (new | np.concatenate([[True], ~again[:-1]])))
     tails = np.flatnonzero(again & np.concatenate([new[1:] | ~again[1:], [True]]))
-    mixed = start[heads] * 0x9E3779B1 + ids[heads]  # these need no comparison and go anywhere
-    yield _compared(mixed, ids[heads], start[heads], start[tails], [None] * len(heads))
+    mixed = start[heads] * 0x9E3779B1 + ids[heads] + twins[heads]  # these need no comparison and go anywhere
+    yield _compared(mixed, ids[heads], twins[heads], start[heads], start[tails], [None] * len(heads))
 
 
 def _region_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,14 +307,14 @@ def _region_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     crowded, strings = [], 0
     for batch in batches:
         rows = []
-        for doc, packed, regions in zip(*(c.to_pylist() for c in batch.columns)):
+        for doc, twin, packed, regions in zip(*(c.to_pylist() for c in batch.columns)):
             data = unpack.decompress(packed)
             for r in regions:
                 text = data[r["first"] : r["last"] + LENGTH]
                 if not r["crowded"]:
-                    rows.append((r["key"], doc, r["first"], r["at"], text))
+                    rows.append((r["key"], doc, twin, r["first"], r["at"], text))
                     continue
-                crowded.append((doc, r["first"], text))
+                crowded.append((doc, twin, r["first"], text))
                 strings += len(text) - LENGTH + 1
                 if strings >= SORTED_AT_ONCE:
                     yield from _single_strings(crowded)
@@ -314,7 +329,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unpack = zstandard.ZstdDecompressor()
     for batch in batches:
         rows = []
-        for doc, packed, runs in zip(*(c.to_pylist() for c in batch.columns)):
+        for doc, _, packed, runs in zip(*(c.to_pylist() for c in batch.columns)):
             data = unpack.decompress(packed)
             removed, kept, at = [], [], 0
             for run in sorted(runs or [], key=lambda r: r["first"]):
@@ -341,35 +356,37 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     same one; strings don't cross documents. Takes doc_id and text; other columns
     are ignored. Returns doc_id, n_bytes, kept (the remaining UTF-8 bytes) and
     removed, the removed runs as (start, stop). A null text counts as empty, a
-    null id as the smallest, and rows that repeat an id as one document, so they
-    don't count as repeats of each other.
+    null id as the smallest. Different texts under one id, or under none, are
+    documents of their own, in the order of a hash; rows that repeat both id and
+    text are one document, so they don't count as repeats of each other.
     """
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "text")
-    by_key = Window.partitionBy("done", "key").orderBy("region", "id", "first")
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id")
+    texts = docs.select(doc_id, F.xxhash64("text").alias("twin"), "text")
+    by_key = Window.partitionBy("done", "key").orderBy("region", "id", "twin", "first")
     whole_key = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    by_region = Window.partitionBy("done", "key", "region").orderBy("id", "first")
+    by_region = Window.partitionBy("done", "key", "region").orderBy("id", "twin", "first")
     regions = (
         texts.mapInArrow(_regions, REGIONS)
         .withColumn("several", F.first("region").over(whole_key) != F.last("region").over(whole_key))
         .withColumn("crowded", F.count("*").over(whole_key) > CROWDED)
-        .withColumn("origin", F.first(F.struct("id", "first")).over(by_region))
-        .withColumn("again", F.col("done") | (F.struct("id", "first") != F.col("origin")))
+        .withColumn("origin", F.first(F.struct("id", "twin", "first")).over(by_region))
+        .withColumn("again", F.col("done") | (F.struct("id", "twin", "first") != F.col("origin")))
         .filter("again or several")
-        .select("again", "crowded", "key", "id", "first", "last", "at")
+        .select("again", "crowded", "key", "id", "twin", "first", "last", "at")
     )
     regions = stored(regions, "repeat-regions")
     region = F.struct("key", "first", "last", "at", "crowded")
-    open_regions = regions.filter("not again").groupBy("id").agg(F.collect_list(region).alias("regions"))
-    gathered = _packed(texts).join(open_regions, "id").select("id", "packed", "regions")
+    open_regions = regions.filter("not again").groupBy("id", "twin").agg(F.collect_set(region).alias("regions"))
+    gathered = _packed(texts).join(open_regions, ["id", "twin"]).select("id", "twin", "packed", "regions")
     runs = (
         gathered.mapInArrow(_region_texts, COMPARED)
         .repartition("key")
-        .sortWithinPartitions("key", "id", "first")
-        .mapInArrow(_compare, "id long, first int, last int")
+        .sortWithinPartitions("key", "id", "twin", "first")
+        .mapInArrow(_compare, "id long, twin long, first int, last int")
     )
-    repeats = regions.filter("again").select("id", "first", "last").union(runs)
-    per_doc = repeats.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    repeats = regions.filter("again").select("id", "twin", "first", "last").union(runs)
+    per_doc = repeats.groupBy("id", "twin").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
     return (
-        _packed(texts).join(per_doc, "id", "left").select("id", "packed", "runs")
+        _packed(texts).join(per_doc, ["id", "twin"], "left").select("id", "twin", "packed", "runs")
         .mapInArrow(_cut, "doc_id long, n_bytes long, kept binary, removed array<struct<start:int,stop:int>>")
     )

@@ -91,6 +91,20 @@ def test_repeated_rows_are_one_document(spark):
     assert got == [*once, once[-1]]
 
 
+def test_texts_without_id_stay_apart(spark):
+    """Different texts under no id or the same one lose only what each of them repeats."""
+    passage = " ".join(str(i * i) for i in range(80))
+    own = [" ".join(str(i * i * i + n) for i in range(50 + 20 * n)) for n in range(4)]
+    rows = [(None, own[0] + passage), (None, passage[:130]), (None, own[1]), (5, own[2] + passage), (5, own[3])]
+    docs = spark.createDataFrame([*rows, rows[2]], "doc_id long, text string")
+    got = [(r["doc_id"], r["n_bytes"], bytes(r["kept"]).decode()) for r in remove_repeats(docs).collect()]
+    for doc, text in [rows[2], rows[2], rows[4]]:
+        got.remove((doc, len(text), text))
+    assert sorted(n for _, n, _ in got) == sorted(len(rows[i][1]) for i in (0, 1, 3))
+    assert "".join(kept for _, _, kept in got).count(passage[10:120]) == 1
+    assert all(any(kept.startswith(own[n][:-5]) for _, _, kept in got) for n in (0, 2))
+
+
 def test_suffix_order():
     rng = random.Random(2)
     strings = np.array([[rng.choice([0, 0, 0, 0, 1, 255]) if i > 10 else 7 for i in range(30)] for _ in range(400)], np.uint8)
