@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kopeck.llm import bpe, exact_dedup, language, mixing, simhash
 from kopeck.llm.storage import stored
-from kopeck.llm.text import text_or_empty
+from kopeck.llm.text import fold_ascii, text_or_empty
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -27,9 +27,12 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    kept = exact_dedup.find_copies(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(COLUMNS)
+    """Keep one row of each group of equal texts, also where rows repeat an id."""
+    name = F.struct("doc_id", "text_sha256").alias("name")
+    kept = exact_dedup.find_copies(docs).filter("kept").select(name)
+    digests = docs.withColumn("text_sha256", F.sha2(fold_ascii(text_or_empty()), 256))
+    named = digests.select(*COLUMNS, name)
+    return named.join(kept, "name", "left_semi").dropDuplicates(["name"]).select(COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

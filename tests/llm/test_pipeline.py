@@ -3,12 +3,14 @@ import corpus_pipeline
 
 def test_stages_on_odd_rows(spark, odd_docs, no_docs):
     docs = odd_docs
-    kept = {}
+    kept, rows = {}, {}
     for name, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "unused")
-        kept[name] = {r["doc_id"] for r in docs.collect()}
+        ids = [r["doc_id"] for r in docs.collect()]
+        kept[name], rows[name] = set(ids), len(ids)
     assert kept["language ID"] == {0, 1, 2, 6, 7, 8, 10, 11, 12}
     assert kept["exact dedup"] == {2, 6, 7, 8, 10, 11, 12}
+    assert rows["exact dedup"] == len(kept["exact dedup"])
     assert docs.filter("not decodes").count() == 0
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, no_docs, "unused").count() == 0
