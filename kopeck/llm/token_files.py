@@ -86,7 +86,9 @@ class Encoder:
     @staticmethod
     def _is_plain(piece: str) -> bool:
         """False where a cut next to the piece may part a token, as by other signs or more white space."""
-        return piece[-1:].isalnum() or piece in (",", ".", "\n")
+        if piece in (",", ".", "\n"):
+            return True
+        return piece[-1:].isalnum() and not piece.removeprefix(" ")[0].isspace()
 
 
 class Memory:

@@ -31,6 +31,12 @@ def test_pieces_encode_like_the_whole_text(tokenizer):
         assert [int.from_bytes(ids[i : i + 2], "little") for i in range(0, len(ids), 2)] == whole(tokenizer, text), repr(text)
 
 
+@pytest.mark.parametrize("text", ["a\n\u00a0\u00a0foo", "a\n \u00a0foo", "a\n\t\tfoo", "a\n\u3000\u3000foo", "a \u00a0\u00a0foo"])
+def test_white_space_after_a_cut(tokenizer, text):
+    ids = Encoder(PATH).encode(text)
+    assert [int.from_bytes(ids[i : i + 2], "little") for i in range(0, len(ids), 2)] == whole(tokenizer, text)
+
+
 def test_files_give_back_all_ids_in_order(spark, odd_docs, tokenizer):
     folder = tempfile.mkdtemp(prefix="tokens-")
     index = write_tokens(odd_docs, f"file://{folder}", PATH, end_id=2)
