@@ -23,6 +23,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without text or letters, in which no language can be recognised."""
     samples = language.sample_languages(docs)
+    if not samples:  # no row is labelled, so there is nothing to tell languages by
+        return docs.filter(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
     return docs.filter(language.predict_language(samples)["lang"] != language.UNKNOWN).select(COLUMNS)
 
 

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -14,3 +16,9 @@ def test_stages_on_odd_rows(spark, odd_docs, no_docs):
     assert docs.filter("not decodes").count() == 0
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, no_docs, "unused").count() == 0
+
+
+def test_unlabelled_documents_stay(spark, odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    got = corpus_pipeline.known_language(spark, unlabelled, "unused")
+    assert {r["doc_id"] for r in got.collect()} == {0, 1, 2, 6, 7, 8, 10, 11, 12}
