@@ -20,6 +20,12 @@ from kopeck.llm.text import fold_ascii, text_or_empty
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """``docs`` with a name for each text that is never null and sorts by doc_id, those without id last."""
+    doc_id = F.coalesce("doc_id", F.lit(0)).alias("id")
+    return docs.withColumn("name", F.struct(F.isnull("doc_id").alias("no_id"), doc_id, F.xxhash64("text").alias("hash")))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without text or letters, in which no language can be recognised."""
     samples = language.sample_languages(docs)
@@ -39,14 +45,18 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group linked by SimHash fingerprints."""
-    kept = simhash.near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(COLUMNS)
+    docs = _named(docs)
+    groups = simhash.near_duplicates(docs.select(F.col("name").alias("doc_id"), "text"))
+    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("name"))
+    return docs.join(kept, "name", "left_semi").select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source gives its target number of words."""
-    copies = mixing.mix(docs).filter("copies > 0").select("doc_id", F.col("copies").cast("int").alias("mix_copies"))
-    repeated = docs.join(copies, "doc_id").select(*COLUMNS, F.explode(F.expr("sequence(1, mix_copies)")))
+    docs = _named(docs)
+    mixed = mixing.mix(docs.select(F.col("name").alias("doc_id"), "text", "source")).filter("copies > 0")
+    copies = mixed.select(F.col("doc_id").alias("name"), F.col("copies").cast("int").alias("mix_copies"))
+    repeated = docs.join(copies, "name").select(*COLUMNS, F.explode(F.expr("sequence(1, mix_copies)")))
     return repeated.select(COLUMNS)
 
 

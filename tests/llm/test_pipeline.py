@@ -22,3 +22,14 @@ def test_unlabelled_documents_stay(spark, odd_docs):
     unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
     got = corpus_pipeline.known_language(spark, unlabelled, "unused")
     assert {r["doc_id"] for r in got.collect()} == {0, 1, 2, 6, 7, 8, 10, 11, 12}
+
+
+def test_documents_without_id_stay(spark):
+    texts = [" ".join(f"{letter}{i * i}" for i in range(50)) for letter in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (None, texts[3]), (None, texts[0])]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "unused")
+    assert sorted((r["text"], r["doc_id"]) for r in docs.collect()) == [(t, i) for t, i in zip(texts, [None, None, 7, 7])]
+    mixed = corpus_pipeline.mix_sources(spark, docs, "unused").collect()
+    assert {r["text"] for r in mixed} == set(texts) and len(mixed) <= 2 * len(texts)
