@@ -4,7 +4,8 @@ A text is read as a sequence of words. Of each run of ``K`` words, the pairs of
 neighbouring words inside it are hashed; the run is chosen when its smallest pair
 is the first or the last. Whether a run is chosen depends on nothing but its own
 words, so the same passage yields the same anchors in every document, wherever it
-stands. Anchors with their positions align passages of two texts; the smallest
+stands. Each character counts as a word in scripts written without spaces and in
+very long words, so texts without spaces have anchors like others. Anchors with their positions align passages of two texts; the smallest
 anchor hashes make a fingerprint of bounded size.
 """
 
@@ -19,6 +20,13 @@ from kopeck.llm.text import text_or_empty
 
 #: Words in a run.
 K = 5
+#: Characters of the longest word that stays whole.
+LONGEST_WORD = 100
+#: A character of a script without spaces: South-East Asian scripts, Tibetan, kana and Chinese characters.
+UNSPACED = (
+    r"[\u0E00-\u109F\u1780-\u17FF\u1950-\u19DF\u1A20-\u1AAF\u3040-\u30FF\u31F0-\u31FF"
+    r"\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+)
 #: Anchor hashes in a fingerprint.
 SKETCH = 64
 HEX_DIGITS = 16
@@ -29,11 +37,26 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _words(text: Column) -> Column:
+    is_ascii = F.octet_length(text) == F.char_length(text)
+    spaced = F.when(is_ascii, text).otherwise(F.regexp_replace(text, UNSPACED, " $0 "))
+
+    def too_long(word: Column) -> Column:
+        return F.char_length(word) > LONGEST_WORD
+
+    def cut(word: Column) -> Column:
+        return F.when(too_long(word), F.regexp_extract_all(word, F.lit("(?s)."), F.lit(0))).otherwise(F.array(word))
+
+    return _let(
+        F.split(spaced, r"[\x20\x09-\x0D]+"),
+        lambda words: F.when(F.exists(words, too_long), F.flatten(F.transform(words, cut))).otherwise(words),
+    )
+
+
 def _with_hashes(text: Column, use: Callable[[Column, Column], Column]) -> Column:
     """Apply ``use`` to the hashes of the text's words and of its pairs of neighbouring words."""
-    words = F.split(text, r"[\x20\x09-\x0D]+")
     return _let(
-        F.transform(words, lambda w: F.xxhash64(w)),
+        F.transform(_words(text), lambda w: F.xxhash64(w)),
         lambda h: _let(F.zip_with(h, F.slice(h, 2, F.size(h)), lambda a, b: F.xxhash64(a, b)), lambda p: use(h, p)),
     )
 

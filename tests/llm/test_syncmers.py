@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from kopeck.llm.syncmers import K, anchors, fingerprint, likeness
@@ -22,6 +24,17 @@ def test_likeness(spark):
     assert same == 1 and far == 0 and 0.3 < near < 0.7
 
 
+def test_texts_without_spaces(spark):
+    """Made-up texts; one changed character must leave most of a fingerprint as it is."""
+    rng = random.Random(3)
+    for low, high in [(0x4E00, 0x5E00), (0x0E01, 0x0E2E), (0x20000, 0x20400), (0x61, 0x7A)]:
+        text = "".join(chr(rng.randint(low, high)) for _ in range(400))
+        rows = [(text, text[:200] + chr(low) + text[201:], text[::-1])]
+        docs = spark.createDataFrame(rows, "a string, b string, c string").select(*[fingerprint(c).alias(c) for c in "abc"])
+        near, far = docs.select(likeness("a", "b"), likeness("a", "c")).first()
+        assert near > 0.7 and far < 0.2
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = odd_docs.select("doc_id", fingerprint().alias("f")).collect()
     assert all(r["f"] for r in rows)
