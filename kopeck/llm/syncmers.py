@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kopeck.llm.text import text_or_empty
@@ -85,6 +85,25 @@ def anchors(text: str | Column = "text") -> Column:
     )
 
 
+def align(pairs: DataFrame) -> DataFrame:
+    """Passages that two texts share, however much longer one of them is.
+
+    Takes pair_id (unique, not null) and the texts a and b. Anchors of both are
+    joined by hash and grouped by how many words later they stand in b. Returns
+    pair_id, shift, matches, and first and last, the word positions in a of the
+    outermost matches. An anchor that occurs n times in a and m times in b gives
+    n * m matches.
+    """
+
+    def side(name: str) -> DataFrame:
+        return pairs.select("pair_id", F.inline(anchors(name))).toDF("pair_id", f"{name}_at", "hash")
+
+    shift = (F.col("b_at") - F.col("a_at")).alias("shift")
+    return side("a").join(side("b"), ["pair_id", "hash"]).groupBy("pair_id", shift).agg(
+        F.count("*").alias("matches"), F.min("a_at").alias("first"), F.max("a_at").alias("last")
+    )
+
+
 def fingerprint(text: str | Column = "text") -> Column:
     """The smallest anchor hashes of a text, joined as hex digits.
 

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from kopeck.llm.syncmers import K, anchors, fingerprint, likeness
+from kopeck.llm.syncmers import K, align, anchors, fingerprint, likeness
 
 
 def test_anchors_do_not_depend_on_context(spark):
@@ -16,6 +16,15 @@ def test_anchors_do_not_depend_on_context(spark):
     assert max(gaps) <= K - 1  # no stretch of text is without an anchor
 
 
+def test_passage_in_a_long_text_is_aligned(spark):
+    passage = [f"p{i}" for i in range(60)]
+    long = [f"x{i}" for i in range(3000)] + passage + [f"y{i}" for i in range(3000)]
+    rows = [(1, " ".join(["own", "start", *passage]), " ".join(long)), (2, " ".join(passage), "nothing in common with it at all")]
+    found = align(spark.createDataFrame(rows, "pair_id int, a string, b string")).collect()
+    assert [(r["pair_id"], r["shift"]) for r in found] == [(1, 2998)]
+    assert found[0]["matches"] > 10 and found[0]["first"] < 2 + K and found[0]["last"] > 62 - 2 * K
+
+
 def test_likeness(spark):
     words = [f"w{i}" for i in range(300)]
     rows = [(" ".join(words), " ".join(words[:200] + [f"x{i}" for i in range(100)]), " ".join(f"y{i}" for i in range(300)))]
