@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kopeck.llm import bpe, exact_dedup, language, mixing, secret_scan, simhash, suffixes, token_files
+from kopeck.llm import bpe, exact_dedup, language, mixing, pieces, secret_scan, simhash, suffixes, token_files
 from kopeck.llm.text import text_or_empty
 from kopeck.session import new_run_folder
 from kopeck.sources.tables import TableFolder
@@ -65,6 +65,21 @@ def bpe_round_trip(spark: SparkSession, folder: str, ranks_path: str | None = No
     )
 
 
+def pieces_round_trip(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document with a SentencePiece model, decode the ids, and return digests of both.
+
+    ``model_path`` defaults to the BPE model in the folder TOKENIZER_DIR.
+    """
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    done = TableFolder(spark, folder).documents.select("doc_id", pieces.encode_and_decode(path).alias("pieces"))
+    return done.select(
+        "doc_id",
+        F.size("pieces.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("pieces.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("pieces.decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def token_files_round_trip(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
     """Write every document's ids to seekable files, read them back, and return a checksum of each.
 
