@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kopeck.llm import bpe, exact_dedup, language, mixing, pieces, secret_scan, simhash, suffixes, token_files
+from kopeck.llm import bpe, exact_dedup, language, mixing, pieces, ranking, secret_scan, simhash, suffixes, token_files
 from kopeck.llm.text import text_or_empty
 from kopeck.session import new_run_folder
 from kopeck.sources.tables import TableFolder
@@ -91,6 +91,12 @@ def token_files_round_trip(spark: SparkSession, folder: str, tokenizer_path: str
     return token_files.read_tokens(index, target, digest_only=True)
 
 
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    tables = TableFolder(spark, folder)
+    return ranking.search(tables.documents, tables.benchmark)
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds credentials, with counts and a digest of the basic kinds."""
     found = secret_scan.find_secrets(TableFolder(spark, folder).documents)
