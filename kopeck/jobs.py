@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kopeck.contracts import CONTRACTS, DETAIL_TABLES, EXTRACT_TARGETS, F101_COLUMNS, MART_MEASURE
+from kopeck.contracts import CONTRACTS, DETAIL_TABLES, EXTRACT_TARGETS, F101_COLUMNS, MART_MEASURE, TURNOVER_COLUMNS
 from kopeck.functions.calendar import as_date, month_end, month_start, months_between
 from kopeck.operators import extracts as ex
 from kopeck.functions.text import parse_date_rule, trimmed
@@ -26,7 +26,7 @@ from kopeck.operators.validity import rows_valid_on
 from kopeck.operators.versions import days_without_single_version, version_gaps_and_overlaps
 from kopeck.plans import form101 as f101
 from kopeck.plans.balances import daily_balances
-from kopeck.plans.marts import store_form101, store_turnover
+from kopeck.plans.marts import rebuild_form101, store_form101, store_turnover
 from kopeck.plans.turnover import daily_turnover, postings_in_roubles as _postings_in_roubles
 from kopeck.session import new_run_folder, unique_name
 from kopeck.sources.delimited import read_text_csv, write_single_csv
@@ -586,3 +586,35 @@ def extracts_to_f101(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     wh = new_warehouse(spark)
     return load_and_report(wh, TableFolder(spark, sf_dir), AuditLog(wh))
+
+
+def _with_current_marts(spark: SparkSession, t: TableFolder) -> Warehouse:
+    """A warehouse whose marts cover the whole posting history of ``t``."""
+    wh = new_warehouse(spark)
+    first, last = posting_date_range(t.ft_posting_f)
+    wh.replace_all("dm_account_turnover_f", daily_turnover(t.ft_posting_f, t.md_account_d, t.md_exchange_rate_d, first, last))
+    rebuild_form101(wh, months_between(first, last), detail=t)
+    return wh
+
+
+def refresh_marts_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The turnover rows that the next load adds or changes, after renewing only them and their months' Form 101."""
+    from kopeck.plans.audit import AuditLog
+    from kopeck.plans.loads import load_and_refresh
+
+    t = TableFolder(spark, sf_dir)
+    wh = _with_current_marts(spark, t)
+    return load_and_refresh(wh, t, AuditLog(wh)).select("oper_date", "account_rk", "change", *TURNOVER_COLUMNS[2:])
+
+
+def f101_restatements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every Form 101 figure of a reported month that the next load changes, with its old and new value."""
+    from kopeck.plans.audit import AuditLog
+    from kopeck.plans.loads import load_and_refresh
+
+    t = TableFolder(spark, sf_dir)
+    wh = _with_current_marts(spark, t)
+    reported = wh.read("dm_f101_round_f")
+    load_and_refresh(wh, t, AuditLog(wh))
+    first, last = posting_date_range(t.ft_posting_f)
+    return f101.restatements(reported, wh.read_months("dm_f101_round_f", month_start(first), last))

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kopeck.operators.upserts import surplus_rows
+
 
 def valid_on(start: str | Column, end: str | Column, d: Column) -> Column:
     s = F.col(start) if isinstance(start, str) else start
@@ -46,8 +48,24 @@ def expand_to_days(dim: DataFrame, first: dt.date, last: dt.date, start: str, en
 
     Meant for short versions such as daily exchange rates; open-ended
     versions are clipped to the range, so the output is bounded by the
-    number of versions times the days of the range.
+    number of versions times the days of the range. A version that ends before
+    it starts has no days.
     """
-    trimmed = dim.where((F.col(start) <= F.lit(last)) & (F.col(end) >= F.lit(first)))
+    trimmed = dim.where((F.col(start) <= F.lit(last)) & (F.col(end) >= F.lit(first)) & (F.col(start) <= F.col(end)))
     days = F.sequence(F.greatest(F.col(start), F.lit(first)), F.least(F.col(end), F.lit(last)))
     return trimmed.withColumn(out, F.explode(days))
+
+
+def changed_validity(old: DataFrame, new: DataFrame, values: Sequence[str], start: str, end: str) -> DataFrame:
+    """Spans of days on which other rows are valid in ``new`` than in ``old``: ``values``, first_day, last_day.
+
+    Where a version only got another end date, the span is the days between both
+    ends, so closing an open version doesn't touch the days before.
+    """
+    changed = surplus_rows(old.select(*values, start, end), new.select(*values, start, end)).where(F.col(start) <= F.col(end))
+    spans = changed.groupBy(*values, start).agg(
+        F.min(end).alias("shorter"), F.max(end).alias("last_day"), F.count("*").alias("rows"), F.sum(F.sign("surplus")).alias("net")
+    )
+    moved_end = (F.col("rows") == 2) & (F.col("net") == 0)
+    first_day = F.when(moved_end, F.date_add("shorter", 1)).otherwise(F.col(start))
+    return spans.select(*values, first_day.alias("first_day"), "last_day")

@@ -308,3 +308,22 @@ def overcounted_accounts(detail: DataFrame) -> DataFrame:
         (F.col("bal_in_total") * F.col("active_days")).cast(amount).alias("literal_bal_in_total"),
         (F.col("known_total") * (F.col("active_days") - 1)).cast(amount).alias("bal_out_difference"),
     )
+
+
+def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per group and measure whose value differs between two reports of the same months, NULL equal to NULL."""
+    group, measures = ["date_from", "chapter", "num_sc", "a_p"], F101_COLUMNS[5:]
+
+    def side(report: DataFrame, name: str) -> DataFrame:
+        return report.select(*group, F.struct(*measures).alias(name))
+
+    # Both sides are grouped instead of joined: a missing chapter equals a missing chapter.
+    both = side(old, "old").withColumn("new", F.lit(None)).unionByName(side(new, "new").withColumn("old", F.lit(None)))
+    pairs = both.groupBy(*group).agg(F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new"))
+    values = [F.struct(F.lit(m).alias("measure"), F.col(f"old.{m}").alias("old_value"), F.col(f"new.{m}").alias("new_value")) for m in measures]
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return (
+        pairs.select(*group, change.alias("change"), F.inline(F.array(*values)))
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        .select(*group, "measure", "change", "old_value", "new_value")
+    )

@@ -22,6 +22,7 @@ from kopeck.functions.calendar import months_between
 from kopeck.operators import extracts as ex
 from kopeck.operators.directories import parse_directory
 from kopeck.plans.audit import AuditLog
+from kopeck.plans.incremental import TablesBefore, refresh_form101, refresh_turnover
 from kopeck.plans.marts import rebuild_form101, rebuild_turnover
 from kopeck.sources.delimited import read_legacy_delimited
 from kopeck.sources.warehouse import KeyConflict, Warehouse, check_unique
@@ -240,6 +241,20 @@ class UpdatedTables:
         return self.wh.over(name, self.source.read(name)) if CONTRACTS[name].period_column else self.wh.read(name)
 
 
+def _load_extracts(wh: Warehouse, source, run_id: str, audit: AuditLog) -> None:
+    """Load all six extracts over the tables of ``source``; the first load that fails ends the run."""
+    for extract, target in EXTRACT_TARGETS.items():
+        result = load_extract(wh, extract, source.read(extract), run_id, audit, source.read(target))
+        if result.status != "ok":
+            raise RuntimeError(result.error)
+    for delivery, table in DIRECTORY_DELIVERIES.items():
+        wh.replace_all(table, source.read(table))
+        lines = partial(parse_directory, source.read(delivery), table)
+        result = _load_directory(wh, table, lines, wh.upsert, run_id, audit)
+        if result.status != "ok":
+            raise RuntimeError(result.error)
+
+
 def load_and_report(wh: Warehouse, source, audit: AuditLog) -> DataFrame:
     """Load all six extracts, then rebuild the turnover mart and Form 101 for every month, as one audited run.
 
@@ -248,16 +263,7 @@ def load_and_report(wh: Warehouse, source, audit: AuditLog) -> DataFrame:
     """
     run_id = audit.new_run_id()
     with audit.step(run_id, "run"):
-        for extract, target in EXTRACT_TARGETS.items():
-            result = load_extract(wh, extract, source.read(extract), run_id, audit, source.read(target))
-            if result.status != "ok":
-                raise RuntimeError(result.error)
-        for delivery, table in DIRECTORY_DELIVERIES.items():
-            wh.replace_all(table, source.read(table))
-            lines = partial(parse_directory, source.read(delivery), table)
-            result = _load_directory(wh, table, lines, wh.upsert, run_id, audit)
-            if result.status != "ok":
-                raise RuntimeError(result.error)
+        _load_extracts(wh, source, run_id, audit)
         detail = UpdatedTables(wh, source)
         first, last = detail.read("ft_posting_f").agg(F.min("oper_date"), F.max("oper_date")).first()
         if first is None:
@@ -266,3 +272,21 @@ def load_and_report(wh: Warehouse, source, audit: AuditLog) -> DataFrame:
             rebuild_turnover(wh, first, last, detail)
         with audit.step(run_id, "table", "dm_f101_round_f"):
             return rebuild_form101(wh, months_between(first, last), detail=detail)
+
+
+def load_and_refresh(wh: Warehouse, source, audit: AuditLog) -> DataFrame:
+    """Load all six extracts, then renew only what they affect in both marts, as one audited run.
+
+    The warehouse holds both marts as of the tables in ``source``. Returns the new
+    and changed turnover rows with ``change``. A failed load leaves the marts as they were.
+    """
+    run_id = audit.new_run_id()
+    with audit.step(run_id, "run"):
+        before = TablesBefore(wh, source)
+        _load_extracts(wh, source, run_id, audit)
+        detail = UpdatedTables(wh, source)
+        with audit.step(run_id, "table", "dm_account_turnover_f"):
+            changes = refresh_turnover(before, detail)
+        with audit.step(run_id, "table", "dm_f101_round_f"):
+            refresh_form101(before, changes, detail)
+    return changes

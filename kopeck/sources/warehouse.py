@@ -1,26 +1,30 @@
-"""The warehouse: detail, mart and log layers as partitioned Parquet tables.
-
-Each layer is a catalog database and each table a Parquet table under one
-root folder. Tables with a date key are partitioned by the calendar month of
-that date (column ``part_month``), so an upsert or a mart rebuild rewrites
-only the months it touches. Writes use dynamic partition overwrite: tasks
-write to a staging folder and the months are swapped in when the job
-commits, so a job that fails leaves the table as it was, and rerunning an
-idempotent write gives the same table.
+"""The warehouse: detail, mart and log layers as Parquet tables under one root folder.
+
+Tables with a date key are stored by the calendar month of that date, so an
+upsert or a mart rebuild writes only the months it touches. New months go to new
+folders. A short list then names every folder that counts, and each new list
+replaces the one before as a whole: all months of a write come into force
+together, or none does. A reader takes the list once, so it never sees old and
+new months mixed, and a job may read the table that it replaces. One job at a
+time may write a table.
+
+Tables without a date key are catalog tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kopeck.contracts import CONTRACTS, TableContract
+from kopeck.contracts import CONTRACTS
 
 PART = "part_month"
+#: Folder of a table's numbered lists of month folders; the last one counts.
+IN_FORCE = "in_force"
 LAYERS = ("ds", "dm", "logs")
 
 
@@ -37,23 +41,8 @@ def month_of(c: str | Column) -> Column:
     return F.trunc(F.col(c) if isinstance(c, str) else c, "MM")
 
 
-@contextmanager
-def partition_overwrite(spark: SparkSession, mode: str) -> Iterator[None]:
-    """Overwrite only the partitions written ("dynamic") or all ("static") inside, restoring the old setting."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, mode)
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
-
-
 class Warehouse:
-    """Catalog tables of one warehouse, stored under ``root``.
+    """The tables of one warehouse, stored under ``root``.
 
     ``prefix`` names the databases (``<prefix>_ds``, ``<prefix>_dm``,
     ``<prefix>_logs``), so several warehouses can share a session. A table is
@@ -66,6 +55,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.prefix = prefix
         self._ready: set[str] = set()
+        self._lists: dict[str, tuple[int, list[str]]] = {}
 
     # ----- layout -------------------------------------------------------
     def database(self, layer: str) -> str:
@@ -75,8 +65,19 @@ class Warehouse:
         return f"{self.database(CONTRACTS[name].layer)}.{name}"
 
     def table(self, name: str) -> str:
-        """Catalog name of a table, which exists afterwards."""
-        if name not in self._ready:
+        """Catalog name of a table, which exists afterwards.
+
+        For a table stored by month it is a view of the months now in force.
+        """
+        if CONTRACTS[name].period_column:
+            self._create_database(name)
+            columns = ", ".join(f"CAST({c} AS {t}) AS {c}" for c, t in CONTRACTS[name].types.items())
+            nothing = ", ".join(f"NULL AS {c}" for c in CONTRACTS[name].columns)
+            sources = [f"parquet.`{self.location(name)}/{f}`" for f in self.folders(name)]
+            sources = sources or [f"(SELECT {nothing}) WHERE false"]
+            query = " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {query}")
+        elif name not in self._ready:
             self._open(name)
             self._ready.add(name)
         return self._qualified(name)
@@ -84,23 +85,23 @@ class Warehouse:
     def location(self, name: str) -> str:
         return f"{self.root}/{CONTRACTS[name].layer}/{name}"
 
+    def _create_database(self, name: str) -> None:
+        layer = CONTRACTS[name].layer
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION '{self.root}/{layer}'")
+
     def _open(self, name: str) -> None:
-        c = CONTRACTS[name]
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(c.layer)} LOCATION '{self.root}/{c.layer}'")
+        self._create_database(name)
         if self.spark.catalog.tableExists(self._qualified(name)):
             return
-        cols = ", ".join(f"`{n}` {t}" for n, t in c.types.items())
-        part = f", {PART} date" if c.period_column else ""
-        layout = f" PARTITIONED BY ({PART})" if c.period_column else ""
-        kept = self._has_files(name)
-        place = f" LOCATION '{self.location(name)}'" if kept else ""
-        self.spark.sql(f"CREATE TABLE {self._qualified(name)} ({cols}{part}) USING parquet{layout}{place}")
-        if kept and c.period_column:
-            self.spark.sql(f"ALTER TABLE {self._qualified(name)} RECOVER PARTITIONS")
-
-    def _has_files(self, name: str) -> bool:
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.location(name))
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+        cols = ", ".join(f"`{n}` {t}" for n, t in CONTRACTS[name].types.items())
+        place = f" LOCATION '{self.location(name)}'" if self._names_in(self.location(name)) else ""
+        self.spark.sql(f"CREATE TABLE {self._qualified(name)} ({cols}) USING parquet{place}")
+
+    def _names_in(self, folder: str) -> list[str]:
+        """Names of the files and folders in ``folder``; none if it doesn't exist."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
 
     def create(self, names: Iterable[str] | None = None) -> DataFrame:
         """Create or open the typed tables (idempotent); returns what exists."""
@@ -121,76 +122,91 @@ class Warehouse:
 
     def truncate(self, names: Iterable[str] | None = None) -> None:
         for name in names or CONTRACTS:
-            if self.spark.catalog.tableExists(self._qualified(name)):
+            if CONTRACTS[name].period_column:
+                if self.folders(name):
+                    self.put_in_force(name, [])
+            elif self.spark.catalog.tableExists(self._qualified(name)):
                 self.replace_all(name, self.spark.createDataFrame([], CONTRACTS[name].schema))
 
     def drop(self) -> None:
-        """Drop every table and layer of this warehouse from the catalog."""
+        """Empty every table, and drop the tables and layers of this warehouse from the catalog."""
+        self.truncate()
         for layer in LAYERS:
             self.spark.sql(f"DROP DATABASE IF EXISTS {self.database(layer)} CASCADE")
         self._ready.clear()
 
+    # ----- months in force ----------------------------------------------
+    def _latest_list(self, name: str) -> int:
+        """Number of the last complete list of month folders, 0 without one."""
+        lists = f"{self.location(name)}/{IN_FORCE}"
+        numbers = sorted((int(n) for n in self._names_in(lists) if n.isdigit()), reverse=True)
+        return next((n for n in numbers if "_SUCCESS" in self._names_in(f"{lists}/{n}")), 0)
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that make up a table, as ``<load>/part_month=<month>``."""
+        number = self._latest_list(name)
+        if self._lists.get(name, (0, []))[0] != number:
+            rows = self.spark.read.schema("folder string").json(f"{self.location(name)}/{IN_FORCE}/{number}").collect()
+            self._lists[name] = number, [r["folder"] for r in rows if r["folder"]]
+        return self._lists[name][1] if number else []
+
+    def put_in_force(self, name: str, folders: Iterable[str]) -> None:
+        """Make ``folders`` the whole table, in one step: until the new list is complete the old one counts."""
+        lists = f"{self.location(name)}/{IN_FORCE}"
+        number = max((int(n) for n in self._names_in(lists) if n.isdigit()), default=0) + 1
+        rows = [(f,) for f in folders] or [("",)]
+        self.spark.createDataFrame(rows, "folder string").coalesce(1).write.json(f"{lists}/{number}")
+
+    def _write_folders(self, name: str, df: DataFrame) -> list[str]:
+        """Store rows in new folders, one per month, which don't count yet."""
+        load = f"load-{uuid.uuid4().hex[:12]}"
+        target = f"{self.location(name)}/{load}"
+        rows = self._typed(name, df).withColumn(PART, month_of(CONTRACTS[name].period_column))
+        rows.hint("rebalance", PART).write.partitionBy(PART).parquet(target)
+        return [f"{load}/{month}" for month in self._names_in(target) if month.startswith(PART)]
+
     # ----- reads --------------------------------------------------------
+    def read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        schema = CONTRACTS[name].schema
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.location(name)}/{f}" for f in folders])
+
     def read(self, name: str) -> DataFrame:
+        """The whole table as it is now; later writes don't change what the result holds."""
+        if CONTRACTS[name].period_column:
+            return self.read_folders(name, self.folders(name))
         return self.spark.table(self.table(name)).select(*CONTRACTS[name].columns)
 
     def read_months(self, name: str, first: dt.date, last: dt.date) -> DataFrame:
-        """Rows whose period date lies in [first, last]; prunes partitions."""
-        c = CONTRACTS[name]
-        t = self.spark.table(self.table(name))
-        return t.where(
-            F.col(PART).between(F.trunc(F.lit(first), "MM"), F.lit(last))
-            & F.col(c.period_column).between(F.lit(first), F.lit(last))
-        ).select(*c.columns)
+        """Rows whose period date lies in [first, last]; only the folders of those months are read."""
+        folders = [f for f in self.folders(name) if (m := month_of_folder(f)) and first.replace(day=1) <= m <= last]
+        return self.read_folders(name, folders).where(
+            F.col(CONTRACTS[name].period_column).between(F.lit(first), F.lit(last))
+        )
 
     # ----- writes -------------------------------------------------------
-    def _with_part(self, name: str, df: DataFrame) -> DataFrame:
-        c = CONTRACTS[name]
-        cols = [F.col(n).cast(t).alias(n) for n, t in c.types.items()]
-        if c.period_column:
-            cols.append(month_of(c.period_column).alias(PART))
-        return df.select(*cols)
-
-    def _months(self, df: DataFrame, name: str) -> list[dt.date]:
-        col = CONTRACTS[name].period_column
-        return [r[0] for r in df.select(month_of(col).alias("m")).distinct().where("m is not null").collect()]
+    def _typed(self, name: str, df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(n).cast(t).alias(n) for n, t in CONTRACTS[name].types.items()])
 
     def write_months(self, name: str, df: DataFrame, clear: Iterable[dt.date] = ()) -> None:
-        """Replace the months present in ``df``; empty the months in ``clear`` that it lacks."""
-        c = CONTRACTS[name]
-        out = self._with_part(name, df)
-        if not c.period_column:
-            out.write.insertInto(self.table(name), overwrite=True)
-            return
-        clear = set(clear)
-        if clear:
-            out = out.checkpoint()  # computed once for the write and for its months
-            clear -= {r[0] for r in out.select(PART).distinct().collect()}
-        with partition_overwrite(self.spark, "dynamic"):
-            out.hint("rebalance", PART).write.insertInto(self.table(name), overwrite=True)
-        for month in sorted(clear):
-            self._clear_month(name, month)
-
-    def _clear_month(self, name: str, month: dt.date) -> None:
-        c = CONTRACTS[name]
-        empty = self.spark.createDataFrame([], c.schema)
-        empty.createOrReplaceTempView("_kopeck_empty")
-        cols = ", ".join(f"`{n}`" for n in c.columns)
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.table(name)} PARTITION ({PART} = DATE'{month.isoformat()}') "
-            f"SELECT {cols} FROM _kopeck_empty"
-        )
+        """Replace the months present in ``df`` and those in ``clear``, all at once."""
+        new = self._write_folders(name, df)
+        replaced = {*map(month_of_folder, new), *clear}
+        self.put_in_force(name, [f for f in self.folders(name) if month_of_folder(f) not in replaced] + new)
 
     def replace_all(self, name: str, df: DataFrame) -> None:
         """Make ``df`` the whole content of the table, in one commit."""
-        out = self._with_part(name, df)
         if CONTRACTS[name].period_column:
-            out = out.hint("rebalance", PART)
-        with partition_overwrite(self.spark, "static"):
-            out.write.insertInto(self.table(name), overwrite=True)
+            self.put_in_force(name, self._write_folders(name, df))
+            return
+        self._typed(name, df).write.insertInto(self.table(name), overwrite=True)
 
     def append(self, name: str, df: DataFrame) -> None:
-        self._with_part(name, df).write.insertInto(self.table(name), overwrite=False)
+        if CONTRACTS[name].period_column:
+            self.put_in_force(name, self._write_folders(name, df) + self.folders(name))
+            return
+        self._typed(name, df).write.insertInto(self.table(name), overwrite=False)
 
     def import_table(self, name: str, df: DataFrame) -> None:
         """Initial fill of an empty table from an existing dataset."""
@@ -207,17 +223,17 @@ class Warehouse:
         """
         c = CONTRACTS[name]
         key = list(key or c.key)
-        batch = batch.select(*[F.col(n).cast(t).alias(n) for n, t in c.types.items()])
+        batch = self._typed(name, batch)
         if not c.period_column:
             current = self.read(name) if source is None else source.select(*c.columns)
             merged = current.join(batch.select(*key), key, "left_anti").unionByName(batch)
             self.replace_all(name, merged.checkpoint())  # it reads the table that it replaces
             return
-        months = self._months(batch, name)
+        months = [r[0] for r in batch.select(month_of(c.period_column)).distinct().collect() if r[0]]
         if not months:
             return
         if source is None:
-            current = self.spark.table(self.table(name)).where(F.col(PART).isin(months))
+            current = self.read_folders(name, [f for f in self.folders(name) if month_of_folder(f) in months])
         else:
             current = source.where(month_of(c.period_column).isin(months))
         merged = current.select(*c.columns).join(batch.select(*key), key, "left_anti").unionByName(batch)
@@ -226,9 +242,15 @@ class Warehouse:
     def over(self, name: str, source: DataFrame) -> DataFrame:
         """``source`` with the months that this warehouse holds in their place."""
         c = CONTRACTS[name]
-        stored = self.read(name)
-        months = self._months(stored, name)
-        return source.select(*c.columns).where(~F.coalesce(month_of(c.period_column).isin(months), F.lit(False))).unionByName(stored)
+        months = sorted({m for m in map(month_of_folder, self.folders(name)) if m})
+        elsewhere = ~F.coalesce(month_of(c.period_column).isin(months), F.lit(False))
+        return source.select(*c.columns).where(elsewhere).unionByName(self.read(name))
+
+
+def month_of_folder(folder: str) -> dt.date | None:
+    """The month of a folder in force, None for rows without a date."""
+    value = folder.rsplit("=", 1)[1]
+    return None if value.startswith("__") else dt.date.fromisoformat(value)
 
 
 def check_unique(name: str, batch: DataFrame, key: list[str]) -> None:
