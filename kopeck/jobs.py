@@ -27,7 +27,8 @@ from kopeck.operators.versions import days_without_single_version, version_gaps_
 from kopeck.plans import form101 as f101
 from kopeck.plans.balances import daily_balances
 from kopeck.plans.marts import rebuild_form101, store_form101, store_turnover
-from kopeck.plans.turnover import daily_turnover, postings_in_roubles as _postings_in_roubles
+from kopeck.plans.turnover import active_accounts, daily_turnover, valuation_issues
+from kopeck.plans.turnover import postings_in_roubles as _postings_in_roubles
 from kopeck.session import new_run_folder, unique_name
 from kopeck.sources.delimited import read_text_csv, write_single_csv
 from kopeck.sources.tables import TableFolder
@@ -83,6 +84,17 @@ def postings_in_roubles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _postings_in_roubles(t.ft_posting_f, t.md_account_d, t.md_exchange_rate_d, first, last)
 
 
+def turnover_valuation_issues(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Turnover that the mart misstates because a version or rate is missing or matches more than once."""
+    t = TableFolder(spark, sf_dir)
+    return valuation_issues(t.ft_posting_f, t.md_account_d, t.md_exchange_rate_d, *posting_date_range(t.ft_posting_f))
+
+
+def active_accounts_by_period(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct accounts with postings in every range of months."""
+    return active_accounts(TableFolder(spark, sf_dir).ft_posting_f)
+
+
 # ----------------------------------------------------------------- Form 101
 def _f101_detail(spark: SparkSession, sf_dir: str, dates: list[dt.date]) -> DataFrame:
     t = TableFolder(spark, sf_dir)

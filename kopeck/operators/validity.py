@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kopeck.operators.upserts import surplus_rows
+from kopeck.operators.comparison import surplus_rows
 
 
 def valid_on(start: str | Column, end: str | Column, d: Column) -> Column:

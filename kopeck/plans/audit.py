@@ -103,3 +103,24 @@ def job_history(events: DataFrame, jobs: Sequence[str] = ("refresh", "export", "
     )
     number = F.row_number().over(Window.orderBy("started_at", "run_id")).cast("bigint")
     return runs.select(number.alias("run_no"), "job", "run_id", "started_at", "finished_at", "status", "message")
+
+
+def table_status(events: DataFrame) -> DataFrame:
+    """One row per table: how its latest load ended, which load last succeeded, and how many failed since."""
+    ends = events.where((F.col("scope") == "table") & F.col("action_type").isin("finish", "failed"))
+    ok = F.col("action_type") == "finish"
+    latest = F.struct("action_date", "run_id", ok.alias("ok"))
+    loads = ends.groupBy("table_name").agg(
+        F.max(latest).alias("last"),
+        F.max(F.when(ok, F.struct("action_date", "run_id"))).alias("last_ok"),
+        F.collect_list(F.when(~ok, F.col("action_date"))).alias("failures"),
+    )
+    since = F.filter("failures", lambda at: F.col("last_ok").isNull() | (at > F.col("last_ok.action_date")))
+    return loads.select(
+        "table_name",
+        F.col("last.run_id").alias("last_run_id"),
+        F.col("last.action_date").alias("last_finished_at"),
+        F.when(F.col("last.ok"), "ok").otherwise("failed").alias("last_status"),
+        F.col("last_ok.run_id").alias("last_ok_run_id"),
+        F.size(since).cast("bigint").alias("failed_since_ok"),
+    )

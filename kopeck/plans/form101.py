@@ -35,10 +35,8 @@ from pyspark.sql import functions as F
 from kopeck.contracts import F101_COLUMNS, MART_MEASURE
 from kopeck.functions.calendar import month_end, month_start
 from kopeck.operators.validity import expand_to_report_dates
-from kopeck.plans.turnover import day_leg_sums
+from kopeck.plans.turnover import ROUBLE_CODES, day_leg_sums
 
-# Currency codes of the rouble (current and pre-1998).
-ROUBLE_CODES = ("643", "810")
 LEDGER_PREFIX_LENGTH = 5
 WEIGHTED_BALANCE_TYPE = "decimal(23,2)"
 # Group sums are narrowed so that roll-forward arithmetic keeps every decimal

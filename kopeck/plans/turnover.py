@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kopeck.contracts import MART_MEASURE, TURNOVER_COLUMNS
@@ -31,6 +31,8 @@ from kopeck.operators.validity import expand_to_days
 
 # Leg sums are held with 21 integer digits so that sum x rate stays decimal(38,10).
 LEG_SUM_TYPE = "decimal(23,2)"
+# Currency codes of the rouble (current and pre-1998).
+ROUBLE_CODES = ("643", "810")
 
 
 def posting_legs(postings: DataFrame) -> DataFrame:
@@ -64,7 +66,8 @@ def account_rates(accounts: DataFrame, rates: DataFrame, first: dt.date, last: d
         F.col("account_rk").alias("v_account_rk"),
         F.col("data_actual_date").alias("version_date"),
         F.col("data_actual_end_date").alias("version_end"),
-        F.col("currency_rk"),
+        "currency_rk",
+        "currency_code",
     )
     day_rates = expand_to_days(
         rates.select("currency_rk", "data_actual_date", "data_actual_end_date", "reduced_cource"),
@@ -144,11 +147,16 @@ def daily_turnover(
 def postings_in_roubles(postings: DataFrame, accounts: DataFrame, rates: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """Every leg valued in roubles with the version and rate valid on its own date.
 
-    One row per matched version and rate (one row for a leg with none).
+    One row per matched version and rate (one row for a leg with none). Versions
+    and rates are looked up once per account and day, and the legs then meet them
+    on both, so the legs of a busy account are spread over its days.
     """
     legs = posting_legs(postings)
     acc, day_rates = account_rates(accounts, rates, first, last)
-    valued = attach_version_and_rate(legs, acc, day_rates)
+    days = attach_version_and_rate(legs.select("oper_date", "account_rk").distinct(), acc, day_rates)
+    valued = legs.join(
+        days.select("oper_date", "account_rk", "version_date", "currency_rk", "reduced_cource"), ["oper_date", "account_rk"], "left"
+    )
     amount_rub = F.col("amount").cast(LEG_SUM_TYPE) * F.coalesce(F.col("reduced_cource"), F.lit(1).cast("decimal(14,8)"))
     return valued.select(
         "oper_date",
@@ -162,3 +170,60 @@ def postings_in_roubles(postings: DataFrame, accounts: DataFrame, rates: DataFra
         "reduced_cource",
         amount_rub.cast("decimal(34,10)").alias("amount_rub"),
     )
+
+
+def valuation_issues(postings: DataFrame, accounts: DataFrame, rates: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Legs per day and account whose value is doubtful: a version or rate is missing or matches more than once."""
+    day = ["oper_date", "account_rk", "legs", "amount"]
+    legs = posting_legs(postings).groupBy("oper_date", "account_rk").agg(
+        F.count("*").alias("legs"), F.sum("amount").cast("decimal(38,2)").alias("amount")
+    )
+    acc, day_rates = account_rates(accounts, rates, first, last)
+    versions = attach_version_and_rate(legs, acc, day_rates).groupBy(*day, "version_date", "currency_code").agg(
+        F.count("rate_date").alias("rates")
+    )
+    rouble = F.coalesce(F.col("currency_code").isin(*ROUBLE_CODES), F.lit(False))
+    found = versions.groupBy(*day).agg(
+        F.count("version_date").alias("versions"),
+        F.max(F.col("version_date").isNotNull() & ~rouble & (F.col("rates") == 0)).alias("no_rate"),
+        F.max(F.col("rates") > 1).alias("several_rates"),
+    )
+    issues = F.array(
+        F.when(F.col("versions") == 0, "no_version"),
+        F.when(F.col("versions") > 1, "several_versions"),
+        F.when(F.col("no_rate"), "no_rate"),
+        F.when(F.col("several_rates"), "several_rates"),
+    )
+    return found.select("oper_date", "account_rk", F.explode(F.array_compact(issues)).alias("issue"), "legs", "amount")
+
+
+def active_accounts(postings: DataFrame) -> DataFrame:
+    """Distinct accounts with postings in every range of months.
+
+    An account counts in a range if its last active month up to the range's end
+    isn't before the range's start. So it is enough to know how many accounts were
+    active in a month and then not until another one: those counts add up for any
+    range, and no range reads the postings again.
+    """
+    legs = posting_legs(postings).select(
+        "account_rk", F.trunc("oper_date", "MM").alias("month"), F.explode(F.array(F.lit("active"), F.col("side"))).alias("kind")
+    )
+    months = legs.distinct()
+    following = F.lead("month").over(Window.partitionBy("kind", "account_rk").orderBy("month"))
+    gaps = months.withColumn("next", following).groupBy("kind", "month", "next").count().checkpoint()
+    first, last = gaps.agg(F.min("month"), F.max("month")).first()
+    if first is None:
+        gaps, first, last = gaps.limit(0), dt.date(1970, 2, 1), dt.date(1970, 1, 1)
+
+    def each_month(start, end):
+        return F.explode(F.expr(f"sequence({start}, {end}, interval 1 month)"))
+
+    begin, end = f"date'{first}'", f"date'{last}'"
+    until = f"coalesce(add_months(next, -1), {end})"
+    counted = gaps.withColumn("to_month", each_month("month", until)).withColumn("from_month", each_month(begin, "month"))
+    grid = postings.sparkSession.range(1 if first <= last else 0).select(each_month(begin, end).alias("from_month"))
+    grid = grid.withColumn("to_month", each_month("from_month", end)).select("from_month", "to_month", F.lit("").alias("kind"), F.lit(0).alias("count"))
+    sums = {"active_accounts": "active", "credit_accounts": "C", "debet_accounts": "D"}
+    return counted.select(*grid.columns).unionByName(grid).groupBy("from_month", "to_month").agg(
+        *[F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(name) for name, kind in sums.items()]
+    )

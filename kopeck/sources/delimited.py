@@ -31,6 +31,12 @@ def encode_cp866(c: Column) -> Column:
     return F.translate(c, CP866_HIGH, LATIN1_HIGH)
 
 
+def fits_cp866(c: Column) -> Column:
+    """Whether CP866 has all characters of a text; NULL fits."""
+    others = F.translate(F.coalesce(c, F.lit("")), CP866_HIGH, "")
+    return F.octet_length(others) == F.char_length(others)
+
+
 def decode_utf8(c: Column) -> Column:
     """Text read byte-for-byte as ISO-8859-1, reinterpreted as UTF-8."""
     return F.decode(F.encode(c, BYTE_CHARSET), "UTF-8")

@@ -7,7 +7,7 @@ import pytest
 
 from kopeck.contracts import CONTRACTS
 from kopeck.jobs import new_warehouse
-from kopeck.operators.upserts import surplus_rows
+from kopeck.operators.comparison import surplus_rows
 from kopeck.operators.validity import changed_validity, expand_to_days
 from kopeck.plans.incremental import TablesBefore, refresh_form101, refresh_turnover
 from kopeck.plans.marts import rebuild_form101, rebuild_turnover
