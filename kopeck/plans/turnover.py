@@ -213,7 +213,8 @@ def active_accounts(postings: DataFrame) -> DataFrame:
     gaps = months.withColumn("next", following).groupBy("kind", "month", "next").count().checkpoint()
     first, last = gaps.agg(F.min("month"), F.max("month")).first()
     if first is None:
-        gaps, first, last = gaps.limit(0), dt.date(1970, 2, 1), dt.date(1970, 1, 1)
+        schema = "from_month date, to_month date, active_accounts long, credit_accounts long, debet_accounts long"
+        return postings.sparkSession.createDataFrame([], schema)
 
     def each_month(start, end):
         return F.explode(F.expr(f"sequence({start}, {end}, interval 1 month)"))
@@ -221,7 +222,7 @@ def active_accounts(postings: DataFrame) -> DataFrame:
     begin, end = f"date'{first}'", f"date'{last}'"
     until = f"coalesce(add_months(next, -1), {end})"
     counted = gaps.withColumn("to_month", each_month("month", until)).withColumn("from_month", each_month(begin, "month"))
-    grid = postings.sparkSession.range(1 if first <= last else 0).select(each_month(begin, end).alias("from_month"))
+    grid = postings.sparkSession.range(1).select(each_month(begin, end).alias("from_month"))
     grid = grid.withColumn("to_month", each_month("from_month", end)).select("from_month", "to_month", F.lit("").alias("kind"), F.lit(0).alias("count"))
     sums = {"active_accounts": "active", "credit_accounts": "C", "debet_accounts": "D"}
     return counted.select(*grid.columns).unionByName(grid).groupBy("from_month", "to_month").agg(
