@@ -96,19 +96,22 @@ def active_accounts_by_period(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------- Form 101
-def _f101_detail(spark: SparkSession, sf_dir: str, dates: list[dt.date]) -> DataFrame:
+def _f101_tables(spark: SparkSession, sf_dir: str, dates: list[dt.date]) -> list[DataFrame]:
+    """What Form 101 is made from: dimensions, balances, rates and the turnover of the months."""
     t = TableFolder(spark, sf_dir)
     months = sorted({month_start(x) for x in dates})
     turnover = daily_turnover(t.ft_posting_f, t.md_account_d, t.md_exchange_rate_d, months[0], month_end(months[-1]))
-    return f101.form101_detail(
-        t.md_account_d, t.md_currency_d, t.md_ledger_account_s, t.ft_balance_f, t.md_exchange_rate_d, turnover, dates
-    )
+    return [t.md_account_d, t.md_currency_d, t.md_ledger_account_s, t.ft_balance_f, t.md_exchange_rate_d, turnover]
+
+
+def _f101_detail(spark: SparkSession, sf_dir: str, dates: list[dt.date]) -> DataFrame:
+    return f101.form101_detail(*_f101_tables(spark, sf_dir, dates), dates)
 
 
 def f101_report(spark: SparkSession, sf_dir: str, d: str | dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Form 101 for the month of d, stored in the Form 101 mart (replacing that period)."""
     d = as_date(d)
-    rows = f101.form101_from_detail(_f101_detail(spark, sf_dir, [d]))
+    rows = f101_rows(spark, sf_dir, d)
     wh = new_warehouse(spark)
     store_form101(wh, rows, [month_start(d)])
     return wh.read("dm_f101_round_f").where(F.col("date_from") == F.lit(month_start(d)))
@@ -116,7 +119,8 @@ def f101_report(spark: SparkSession, sf_dir: str, d: str | dt.date = DEFAULT_REP
 
 def f101_rows(spark: SparkSession, sf_dir: str, d: str | dt.date = DEFAULT_REPORT_DATE, literal: bool = False) -> DataFrame:
     """Form 101 rows for the month of d, without storing them."""
-    return f101.form101_from_detail(_f101_detail(spark, sf_dir, [as_date(d)]), literal=literal)
+    dates = [as_date(d)]
+    return f101.form101(*_f101_tables(spark, sf_dir, dates), dates, literal=literal)
 
 
 def f101_report_literal(spark: SparkSession, sf_dir: str, d: str | dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
@@ -141,7 +145,7 @@ def f101_multi_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = TableFolder(spark, sf_dir)
     first, last = posting_date_range(t.ft_posting_f)
     months = months_between(first, last)
-    rows = f101.form101_from_detail(_f101_detail(spark, sf_dir, months))
+    rows = f101.form101(*_f101_tables(spark, sf_dir, months), months)
     wh = new_warehouse(spark)
     store_form101(wh, rows, months)
     return wh.read("dm_f101_round_f")

@@ -11,7 +11,6 @@ For a report date d, with the month [date_from, date_to] around it:
 * groups are (chapter, num_sc, a_p) and closing balances roll the opening
   balance forward by the active or passive rule.
 
-The plan builds one detail row per matched combination and aggregates it.
 Several months are reported in one job by expanding each dimension row into
 the report dates it is valid on, so every join is an equality join. The
 account side is shuffled once, on (account_rk, date_from), for both the
@@ -54,6 +53,57 @@ def month_turnover(turnover: DataFrame) -> DataFrame:
     )
 
 
+def _account_rows(accounts: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """Account versions per report date on which they are valid, with their ledger prefix and side."""
+    columns = ["account_rk", "account_number", "char_type", "currency_rk", "data_actual_date", "data_actual_end_date"]
+    valid = expand_to_report_dates(accounts.select(*columns), dates, "data_actual_date", "data_actual_end_date")
+    return valid.select(
+        "d",
+        month_start(F.col("d")).alias("date_from"),
+        "account_rk",
+        "currency_rk",
+        F.substring("account_number", 1, LEDGER_PREFIX_LENGTH).alias("num_sc"),
+        F.when(F.col("char_type") == "A", 1).otherwise(2).alias("a_p"),
+    )
+
+
+def _with_movements(rows: DataFrame, balances: DataFrame, turnover: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """Account rows with their opening balance and the month's turnover."""
+    months = sorted({month_start(x) for x in dates})
+    bal = balances.where(F.col("on_date").isin([m - dt.timedelta(days=1) for m in months])).select(
+        "account_rk", F.date_add("on_date", 1).alias("date_from"), F.col("balance_out").alias("balance_in")
+    )
+    in_range = turnover.where(F.col("oper_date").between(F.lit(months[0]), F.lit(month_end(months[-1]))))
+    turn = month_turnover(in_range).where(F.col("date_from").isin(months))
+    key = ["account_rk", "date_from"]
+    joined = rows.join(bal, key, "left").join(turn, key, "left")
+    zero = F.lit(0).cast("decimal(38,8)")
+    return joined.withColumns(
+        {
+            "turn_deb": F.coalesce("turn_deb", zero),
+            "turn_cre": F.coalesce("turn_cre", zero),
+            "active_days": F.coalesce("active_days", F.lit(0)),
+        }
+    )
+
+
+def _with_dimensions(
+    rows: DataFrame, currencies: DataFrame, ledger: DataFrame, rates: DataFrame, dates: Sequence[dt.date]
+) -> DataFrame:
+    """Rows with every chapter, currency code and rate valid on their report date; rates may be missing."""
+    validity = ["data_actual_date", "data_actual_end_date"]
+    cur = expand_to_report_dates(currencies.select("currency_rk", "currency_code", *validity), dates, *validity)
+    led = expand_to_report_dates(ledger.select("ledger_account", "chapter", "start_date", "end_date"), dates, "start_date", "end_date")
+    rts = expand_to_report_dates(rates.select("currency_rk", "reduced_cource", *validity), dates, *validity)
+    return (
+        rows.join(led.select("d", F.col("ledger_account").cast("string").alias("num_sc"), "chapter"), ["d", "num_sc"])
+        .join(cur.select("d", "currency_rk", "currency_code"), ["d", "currency_rk"])
+        .join(rts.select("d", "currency_rk", "reduced_cource"), ["d", "currency_rk"], "left")
+        .withColumn("date_to", month_end(F.col("d")))
+        .withColumn("is_rouble", F.col("currency_code").isin(*ROUBLE_CODES))
+    )
+
+
 def form101_detail(
     accounts: DataFrame,
     currencies: DataFrame,
@@ -70,83 +120,8 @@ def form101_detail(
     turn_cre, active_days.
     """
     dates = sorted(set(report_dates))
-    acc = expand_to_report_dates(
-        accounts.select("account_rk", "account_number", "char_type", "currency_rk", "data_actual_date", "data_actual_end_date"),
-        dates,
-        "data_actual_date",
-        "data_actual_end_date",
-    ).select(
-        "d",
-        "account_rk",
-        "currency_rk",
-        F.substring("account_number", 1, LEDGER_PREFIX_LENGTH).alias("num_sc"),
-        F.when(F.col("char_type") == "A", 1).otherwise(2).alias("a_p"),
-    )
-    cur = (
-        expand_to_report_dates(
-            currencies.select("currency_rk", "currency_code", "data_actual_date", "data_actual_end_date"),
-            dates,
-            "data_actual_date",
-            "data_actual_end_date",
-        ).select(F.col("d").alias("c_d"), F.col("currency_rk").alias("c_currency_rk"), "currency_code")
-    )
-    led = (
-        expand_to_report_dates(
-            ledger.select("ledger_account", "chapter", "start_date", "end_date"), dates, "start_date", "end_date"
-        ).select(
-            F.col("d").alias("l_d"), F.col("ledger_account").cast("string").alias("l_num_sc"), "chapter"
-        )
-    )
-    rts = (
-        expand_to_report_dates(
-            rates.select("currency_rk", "reduced_cource", "data_actual_date", "data_actual_end_date"),
-            dates,
-            "data_actual_date",
-            "data_actual_end_date",
-        ).select(F.col("d").alias("r_d"), F.col("currency_rk").alias("r_currency_rk"), "reduced_cource")
-    )
-    matched = (
-        acc.join(led, (acc["d"] == led["l_d"]) & (acc["num_sc"] == led["l_num_sc"]), "inner")
-        .join(cur, (F.col("d") == cur["c_d"]) & (F.col("currency_rk") == cur["c_currency_rk"]), "inner")
-        .withColumn("date_from", month_start(F.col("d")))
-        .withColumn("date_to", month_end(F.col("d")))
-    )
-    opening_dates = sorted({month_start(x) - dt.timedelta(days=1) for x in dates})
-    bal = balances.where(F.col("on_date").isin(opening_dates)).select(
-        F.col("account_rk").alias("b_account_rk"),
-        F.date_add("on_date", 1).alias("b_date_from"),
-        F.col("balance_out").alias("balance_in"),
-    )
-    months = sorted({month_start(x) for x in dates})
-    turn = month_turnover(
-        turnover.where(F.col("oper_date").between(F.lit(months[0]), F.lit(month_end(months[-1]))))
-    ).where(F.col("date_from").isin(months))
-    turn = turn.select(
-        F.col("account_rk").alias("t_account_rk"), F.col("date_from").alias("t_date_from"), "turn_deb", "turn_cre", "active_days"
-    )
-    detail = (
-        matched.join(
-            bal, (F.col("account_rk") == bal["b_account_rk"]) & (F.col("date_from") == bal["b_date_from"]), "left"
-        )
-        .join(turn, (F.col("account_rk") == turn["t_account_rk"]) & (F.col("date_from") == turn["t_date_from"]), "left")
-        .join(rts, (F.col("d") == rts["r_d"]) & (F.col("currency_rk") == rts["r_currency_rk"]), "left")
-    )
-    return detail.select(
-        "d",
-        "date_from",
-        "date_to",
-        "account_rk",
-        "chapter",
-        "num_sc",
-        "a_p",
-        "currency_code",
-        F.col("currency_code").isin(*ROUBLE_CODES).alias("is_rouble"),
-        "balance_in",
-        "reduced_cource",
-        F.coalesce("turn_deb", F.lit(0).cast("decimal(38,8)")).alias("turn_deb"),
-        F.coalesce("turn_cre", F.lit(0).cast("decimal(38,8)")).alias("turn_cre"),
-        F.coalesce("active_days", F.lit(0)).alias("active_days"),
-    )
+    moved = _with_movements(_account_rows(accounts, dates), balances, turnover, dates)
+    return _with_dimensions(moved, currencies, ledger, rates, dates).drop("currency_rk")
 
 
 def _measures(weight: Column | None, prefix: str = "") -> list[Column]:
@@ -202,13 +177,6 @@ def _to_mart(df: DataFrame, prefix: str = "") -> DataFrame:
     return df.select(*cols)
 
 
-def form101_from_detail(detail: DataFrame, literal: bool = False) -> DataFrame:
-    """Aggregate detail rows into the 17 mart columns."""
-    weight = F.greatest(F.col("active_days"), F.lit(1)) if literal else None
-    sums = detail.groupBy(*GROUP).agg(*_measures(weight))
-    return _to_mart(sums.select("*", *_closing()))
-
-
 def form101_both_modes(detail: DataFrame) -> DataFrame:
     """Corrected and original-procedure figures per group, from one aggregation."""
     weight = F.greatest(F.col("active_days"), F.lit(1))
@@ -228,8 +196,22 @@ def form101(
     report_dates: Sequence[dt.date],
     literal: bool = False,
 ) -> DataFrame:
-    detail = form101_detail(accounts, currencies, ledger, balances, rates, turnover, report_dates)
-    return form101_from_detail(detail, literal)
+    """The 17 mart columns for every report date.
+
+    Accounts are summed by ledger prefix, side and currency before the dimensions
+    are joined, so those joins see few rows. The sums are exact: a sum of balances
+    times a rate is the sum of the products.
+    """
+    dates = sorted(set(report_dates))
+    moved = _with_movements(_account_rows(accounts, dates), balances, turnover, dates)
+    weight = F.greatest("active_days", F.lit(1)) if literal else F.lit(1)
+    sums = moved.groupBy("d", "date_from", "num_sc", "a_p", "currency_rk").agg(
+        F.sum(F.col("balance_in") * weight).cast(WEIGHTED_BALANCE_TYPE).alias("balance_in"),
+        F.sum("turn_deb").alias("turn_deb"),
+        F.sum("turn_cre").alias("turn_cre"),
+    )
+    groups = _with_dimensions(sums, currencies, ledger, rates, dates).groupBy(*GROUP).agg(*_measures(None))
+    return _to_mart(groups.select("*", *_closing()))
 
 
 def balance_continuity(detail: DataFrame, postings: DataFrame, months: Sequence[dt.date]) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kopeck.contracts import CONTRACTS
+
 
 class TableFolder:
     """Tables stored as ``<folder>/<name>.parquet``."""
@@ -16,7 +18,10 @@ class TableFolder:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The whole table; a declared table is read with its own columns and types, without looking into the files first."""
+        declared = CONTRACTS.get(name)
+        reader = self.spark.read.schema(declared.schema) if declared else self.spark.read
+        return reader.parquet(self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

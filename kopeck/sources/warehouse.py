@@ -14,8 +14,10 @@ Tables without a date key are catalog tables.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,10 +99,14 @@ class Warehouse:
         place = f" LOCATION '{self.location(name)}'" if self._names_in(self.location(name)) else ""
         self.spark.sql(f"CREATE TABLE {self._qualified(name)} ({cols}) USING parquet{place}")
 
+    def _path(self, name: str) -> tuple:
+        """A path and its file system, as Hadoop sees them."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def _names_in(self, folder: str) -> list[str]:
         """Names of the files and folders in ``folder``; none if it doesn't exist."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        path, files = self._path(folder)
         return [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
 
     def create(self, names: Iterable[str] | None = None) -> DataFrame:
@@ -136,26 +142,26 @@ class Warehouse:
         self._ready.clear()
 
     # ----- months in force ----------------------------------------------
-    def _latest_list(self, name: str) -> int:
-        """Number of the last complete list of month folders, 0 without one."""
-        lists = f"{self.location(name)}/{IN_FORCE}"
-        numbers = sorted((int(n) for n in self._names_in(lists) if n.isdigit()), reverse=True)
-        return next((n for n in numbers if "_SUCCESS" in self._names_in(f"{lists}/{n}")), 0)
-
     def folders(self, name: str) -> list[str]:
         """The folders that make up a table, as ``<load>/part_month=<month>``."""
-        number = self._latest_list(name)
+        lists = f"{self.location(name)}/{IN_FORCE}"
+        number = max((int(n) for n in self._names_in(lists) if n.isdigit()), default=0)
         if self._lists.get(name, (0, []))[0] != number:
-            rows = self.spark.read.schema("folder string").json(f"{self.location(name)}/{IN_FORCE}/{number}").collect()
-            self._lists[name] = number, [r["folder"] for r in rows if r["folder"]]
+            path, files = self._path(f"{lists}/{number}")
+            with closing(files.open(path)) as source:
+                text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+            self._lists[name] = number, json.loads(text)
         return self._lists[name][1] if number else []
 
     def put_in_force(self, name: str, folders: Iterable[str]) -> None:
-        """Make ``folders`` the whole table, in one step: until the new list is complete the old one counts."""
+        """Make ``folders`` the whole table, in one step: the old list counts until the new one gets its number."""
         lists = f"{self.location(name)}/{IN_FORCE}"
         number = max((int(n) for n in self._names_in(lists) if n.isdigit()), default=0) + 1
-        rows = [(f,) for f in folders] or [("",)]
-        self.spark.createDataFrame(rows, "folder string").coalesce(1).write.json(f"{lists}/{number}")
+        draft, files = self._path(f"{lists}/draft-{uuid.uuid4().hex}")
+        with closing(files.create(draft)) as sink:
+            sink.write(bytearray(json.dumps(list(folders)).encode()))
+        if not files.rename(draft, self._path(f"{lists}/{number}")[0]):
+            raise RuntimeError(f"{name}: another job wrote the table at the same time")
 
     def _write_folders(self, name: str, df: DataFrame) -> list[str]:
         """Store rows in new folders, one per month, which don't count yet."""
