@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 #: How a text is split into pre-tokens, each of which is encoded separately.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Takes a whole text as one pre-token.
+ANYTHING = r"(?s:.+)"
 CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 256
 #: Characters after a boundary that can decide whether it is one.
@@ -70,6 +72,27 @@ def stitched_pieces(
     yield text[done:]
 
 
+#: White space of which all but the last character before a word is one pre-token, however long it is.
+LONG_SPACE = regex.compile(r"\s{1000,}")
+
+
+def encode_piece(encoder: tiktoken.Encoding, single: tiktoken.Encoding, piece: str) -> Iterator[np.ndarray]:
+    """The ids of a piece in parts.
+
+    Only very long runs leave a piece this long, and the encoder's search for
+    pre-tokens fails on white space of that length, so it is cut out here.
+    ``single`` takes any text as one pre-token.
+    """
+    done = 0
+    if len(piece) > 2 * CHUNK_CHARS:
+        for run in LONG_SPACE.finditer(piece):
+            stop = run.end() if run.end() == len(piece) else run.end() - 1
+            yield encoder.encode_to_numpy(piece[done : run.start()], disallowed_special=())
+            yield single.encode_to_numpy(piece[run.start() : stop], disallowed_special=())
+            done = stop
+    yield encoder.encode_to_numpy(piece[done:], disallowed_special=())
+
+
 @lru_cache(maxsize=4)
 def encoding(ranks_path: str, pattern: str = PRE_TOKEN) -> tuple[tiktoken.Encoding, regex.Pattern]:
     with open(ranks_path, "rb") as lines:
@@ -81,8 +104,9 @@ def encoding(ranks_path: str, pattern: str = PRE_TOKEN) -> tuple[tiktoken.Encodi
 def encode_text(text: str | None, ranks_path: str) -> np.ndarray:
     """The ids of one text, four bytes each."""
     encoder, pattern = encoding(ranks_path)
+    single, _ = encoding(ranks_path, ANYTHING) if len(text or "") > 2 * CHUNK_CHARS else (None, None)
     pieces = stitched_pieces(pattern, text or "")
-    return np.concatenate([encoder.encode_to_numpy(p, disallowed_special=()) for p in pieces]).astype(np.int32)
+    return np.concatenate([ids for p in pieces for ids in encode_piece(encoder, single, p)]).astype(np.int32)
 
 
 def decode_ids(ids: list[int] | np.ndarray | None, ranks_path: str) -> bytes | None:

@@ -23,6 +23,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from kopeck.llm.text import text_groups
+
 SPACE = "▁"
 #: Distinct words whose ids a worker remembers before it starts anew.
 REMEMBERED = 500_000
@@ -70,7 +72,7 @@ class Pieces:
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The ids of each text, closed by the model's end id."""
         end = np.array([self.model.eos_id()], np.int32).tobytes()
-        for group in _groups(texts):
+        for group in text_groups(texts, GROUP):
             split = [self.words.findall(self.model.normalize(text)) for text in group]
             words = set().union(*split)
             new = [w for w in words if w not in self.remembered]
@@ -158,18 +160,6 @@ class Pieces:
         return kept, [symbols[at] for at in kept]
 
 
-def _groups(texts: Iterable[str]) -> Iterator[list[str]]:
-    """The texts in lists of about ``GROUP`` characters."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size >= GROUP:
-            yield group
-            group, size = [], 0
-    yield group
-
-
 def _found(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each key would stand in the sorted table, and whether it is there."""
     at = np.minimum(np.searchsorted(table, keys), len(table) - 1)

@@ -18,7 +18,7 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kopeck.llm.storage import stored
+from kopeck.llm.text import text_groups
 
 #: Most ids in a frame; longer documents take several frames.
 FRAME_IDS = 1 << 18
@@ -39,9 +40,10 @@ SKIPPABLE_MAGIC = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
 #: Says in the seek table's footer that each frame has a checksum.
 HAS_CHECKSUMS = 0x80
-#: Distinct pieces of text whose ids a worker remembers.
-REMEMBERED = 500_000
-COMMON = 12_000
+#: Distinct pieces of text whose ids a worker remembers before it starts anew.
+REMEMBERED = 800_000
+#: Characters of text whose new pieces are encoded together.
+GROUP = 1 << 20
 
 INDEX_SCHEMA = (
     "doc_id long, file_order int, file string, id_bytes int, first_frame int, frames int, "
@@ -54,70 +56,75 @@ class Encoder:
 
     Texts are cut where no token can span the cut: around single line breaks,
     before single spaces, and between a letter or digit and a comma or full stop.
+    New pieces of many texts are encoded together, as lines of one text.
     """
 
     CUT = "\0"
-    #: Pairs of punctuation marks that form one token although the text is cut between them.
-    PAIRS = (",,", "..", ",.", ".,")
     #: The places that are borders of tokens whatever stands around them.
     BORDERS = re.compile(r"(?<=[^\W_])(?=[,.])|(?<=\S)(?=[ \n]\S)")
+    #: Pairs of punctuation marks that form one token although a simple cut lies between them.
+    PAIRS = (",,", "..", ",.", ".,")
+    #: A comma or full stop that continues the signs before it.
+    JOINED = re.compile(r"[^\w\s][,.]|_[,.]")
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.plain, self.other = Memory(self._encode), Memory(self._encode)
-
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(pieces, add_special_tokens=False)
-        return [np.array(f.ids, self.dtype).tobytes() for f in found]
-
-    def encode(self, text: str) -> bytes:
+        self.line_break = self._ids(["\n"])[0]
+        self.remembered: dict[str, bytes] = {"": b""}
+        self.parted: set[str] = set()  # pieces with white space that a simple cut may have parted
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of new pieces."""
+        self._judge(pieces)
+        lines = [p for p in pieces if "\n" not in p and not p[-1].isspace() and not p.removeprefix(" ")[0].isspace()]
+        others = list(pieces.difference(lines))
+        self.remembered.update(zip(others, self._ids(others)))
+        if lines:  # a line break between such pieces is always a token of its own
+            data, width = self._ids(["\n".join(lines)])[0], self.dtype.itemsize
+            breaks = np.flatnonzero(np.frombuffer(data, self.dtype) == np.frombuffer(self.line_break, self.dtype)) * width
+            ends = [*breaks.tolist(), len(data)]
+            begins = [0, *(end + width for end in ends[:-1])]
+            self.remembered.update((p, data[a:b]) for p, a, b in zip(lines, begins, ends, strict=True))
+
+    def _simple_pieces(self, text: str) -> list[str] | None:
+        """The text cut at every space, line break, comma and full stop; None if one of them surely isn't a border."""
         cut = self.CUT
-        if cut in text:
-            return self._encode([text])[0]
-        if not any(pair in text for pair in self.PAIRS):
-            marked = text.replace(" ", cut + " ").replace(",", cut + ",").replace(".", cut + ".")
-            ids = self.plain.ids(marked.replace("\n", f"{cut}\n{cut}").split(cut), self._is_plain)
-            if ids is not None:
-                return ids
-        return self.other.ids(self.BORDERS.sub(cut, text).split(cut))
-
-    @staticmethod
-    def _is_plain(piece: str) -> bool:
-        """False where a cut next to the piece may part a token, as by other signs or more white space."""
-        if piece in (",", ".", "\n"):
-            return True
-        return piece[-1:].isalnum() and not piece.removeprefix(" ")[0].isspace()
-
-
-class Memory:
-    """Ids of pieces seen before. When it is full, pieces not used since it last was are forgotten."""
-
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self.encode = encode
-        self.common: dict[str, bytes] = {}  # the first ones seen, few enough for the processor's cache
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def ids(self, pieces: list[str], accept: Callable[[str], bool] | None = None) -> bytes | None:
-        """The joined ids of ``pieces``, or None if one isn't acceptable; all remembered ones are."""
-        recent = self.recent.get
-        found = [ids or recent(p) for ids, p in zip(map(self.common.get, pieces), pieces)]
-        if None not in found:
-            return b"".join(found)
-        missing = dict.fromkeys(p for p, ids in zip(pieces, found) if ids is None)
-        new = [p for p in missing if p not in self.older]
-        if accept and not all(map(accept, new)):
+        if cut in text or any(pair in text for pair in self.PAIRS) or "\n\n " in text or "\n\n\n" in text or text[-2:].isspace():
             return None
-        if len(self.recent) > REMEMBERED:
-            self.recent, self.older = {}, self.recent
-            return self.ids(pieces, accept)
-        self.recent.update((p, self.older[p]) for p in missing if p in self.older)
-        self.recent.update(zip(new, self.encode(new)))
-        if len(self.common) < COMMON:
-            self.common.update((p, self.recent[p]) for p in missing)
-        return b"".join([ids or self.recent[p] for ids, p in zip(found, pieces)])
+        marked = text.replace(" ", cut + " ").replace(",", cut + ",").replace(".", cut + ".")
+        return marked.replace("\n", f"{cut}\n{cut}").split(cut)
+
+    def _judge(self, pieces: set[str]) -> None:
+        """Note the new pieces next to which a simple cut may be no border."""
+        self.parted.update(p for p in pieces if p != "\n" and p.split() != [p.removeprefix(" ")])
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text."""
+        for group in text_groups(texts, GROUP):
+            yield from self._encode(group)
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        split = [self._simple_pieces(text) for text in texts]
+        new = set().union(*filter(None, split)).difference(self.remembered)
+        self._judge(new)
+        others = []
+        for i, (text, pieces) in enumerate(zip(texts, split)):
+            simple = pieces and self.parted.isdisjoint(pieces)
+            if not simple or self.JOINED.search(text):
+                split[i] = [text] if self.CUT in text else self.BORDERS.sub(self.CUT, text).split(self.CUT)
+                others.append(split[i])
+        new |= set().union(*others).difference(self.remembered)
+        if len(self.remembered) + len(new) > REMEMBERED:
+            self.remembered, self.parted = {"": b""}, set()
+            new = set().union(*split) - {""}
+        self._learn(new)
+        for own in split:
+            yield b"".join(map(self.remembered.__getitem__, own))
 
 
 @lru_cache(maxsize=2)
@@ -179,8 +186,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int)
         with store.open_output_stream(f"{root}/{name}", compression=None) as sink:
             writer = SeekableWriter(sink)
             for batch in batches:
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    data = encoder.encode(text.as_py() or "") + end
+                texts = (text.as_py() or "" for text in batch.column(1))
+                for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
+                    data = ids + end
                     offset, first = writer.offset, len(writer.entries)
                     for at in range(0, len(data), FRAME_IDS * width):
                         writer.append(data[at : at + FRAME_IDS * width])

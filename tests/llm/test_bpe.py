@@ -3,7 +3,7 @@ import random
 
 import regex
 
-from kopeck.llm.bpe import PRE_TOKEN, decode, encode, encode_and_decode, encoding, stitched_pieces
+from kopeck.llm.bpe import PRE_TOKEN, decode, decode_ids, encode, encode_and_decode, encode_text, encoding, stitched_pieces
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
@@ -29,3 +29,16 @@ def test_round_trip(odd_docs, no_docs):
         assert row["ids"] == encoder.encode_ordinary(row["text"] or "")
         assert bytes(row["decoded"]) == (row["text"] or "").encode()
     assert no_docs.select(encode(RANKS), encode_and_decode(RANKS)).count() == 0
+
+
+def test_very_long_white_space():
+    """Runs are one pre-token but for the last character before a word; both halves are checked on their own."""
+    encoder, _ = encoding(RANKS)
+    for space in (" ", "\n", "\t "):
+        run = space * (2_000_000 // len(space))
+        ids = encode_text("a" + run + "b", RANKS)
+        assert decode_ids(ids, RANKS) == ("a" + run + "b").encode()
+        assert ids[0] == encoder.encode_ordinary("a")[0]
+        assert ids[-1] == encoder.encode_ordinary((run[-1] + "b"))[-1]
+    short = "a" + " " * 70_000 + "b" + "\n" * 70_000  # short enough for the encoder itself
+    assert encode_text(short, RANKS).tolist() == encoder.encode_ordinary(short)

@@ -2,9 +2,11 @@ import os
 import random
 import tempfile
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from kopeck.llm import token_files
 from kopeck.llm.token_files import Encoder, read_tokens, write_tokens
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -24,17 +26,24 @@ def tokenizer():
 def test_pieces_encode_like_the_whole_text(tokenizer):
     encoder = Encoder(PATH)
     rng = random.Random(8)
-    parts = ["word", "'s", " ", "  ", "\n", "\t", "x", "99", "!", "é", " ", " ", "\x1c", "<|endoftext|>", "漢字"]
-    for _ in range(2000):
-        text = "".join(rng.choice(parts) for _ in range(rng.randrange(12)))
-        ids = encoder.encode(text)
-        assert [int.from_bytes(ids[i : i + 2], "little") for i in range(0, len(ids), 2)] == whole(tokenizer, text), repr(text)
+    parts = ["word", "'s", ",", ".", "_", ":", " ", "  ", "\n", "\t", "x", "99", "!", "é", " ", " ", "\x1c", "<|endoftext|>", "漢字"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(20_000)]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u2").tolist() == whole(tokenizer, text), repr(text)
+
+
+def test_few_remembered_pieces(tokenizer, monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 30)
+    monkeypatch.setattr(token_files, "GROUP", 50)
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices(["a", "b,", "c.d", "e!", "f\t", "g\n", "!,"], k=9)) for _ in range(500)]
+    for text, ids in zip(texts, Encoder(PATH).encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u2").tolist() == whole(tokenizer, text), repr(text)
 
 
 @pytest.mark.parametrize("text", ["a\n\u00a0\u00a0foo", "a\n \u00a0foo", "a\n\t\tfoo", "a\n\u3000\u3000foo", "a \u00a0\u00a0foo"])
 def test_white_space_after_a_cut(tokenizer, text):
-    ids = Encoder(PATH).encode(text)
-    assert [int.from_bytes(ids[i : i + 2], "little") for i in range(0, len(ids), 2)] == whole(tokenizer, text)
+    assert np.frombuffer(next(Encoder(PATH).encode([text])), "<u2").tolist() == whole(tokenizer, text)
 
 
 def test_files_give_back_all_ids_in_order(spark, odd_docs, tokenizer):
