@@ -27,11 +27,12 @@ def _named(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text or letters, in which no language can be recognised."""
+    """Drop documents in which no language can be recognised, and note the language of those without one."""
     samples = language.sample_languages(docs)
     if not samples:  # no row is labelled, so there is nothing to tell languages by
         return docs.filter(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
-    return docs.filter(language.predict_language(samples)["lang"] != language.UNKNOWN).select(COLUMNS)
+    found = docs.withColumn("found", language.predict_language(samples)["lang"]).filter(F.col("found") != language.UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", "found")).select(COLUMNS)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,11 +53,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that each source gives its target number of words."""
+    """Repeat or leave out documents so that each source gives its target number of words.
+
+    Rows that repeat an id and its text each count; their copies come from one of them.
+    """
     docs = _named(docs)
     mixed = mixing.mix(docs.select(F.col("name").alias("doc_id"), "text", "source")).filter("copies > 0")
-    copies = mixed.select(F.col("doc_id").alias("name"), F.col("copies").cast("int").alias("mix_copies"))
-    repeated = docs.join(copies, "name").select(*COLUMNS, F.explode(F.expr("sequence(1, mix_copies)")))
+    copies = mixed.groupBy(F.col("doc_id").alias("name")).agg(F.sum("copies").cast("int").alias("mix_copies"))
+    repeated = docs.dropDuplicates(["name"]).join(copies, "name").select(*COLUMNS, F.explode(F.expr("sequence(1, mix_copies)")))
     return repeated.select(COLUMNS)
 
 
