@@ -33,3 +33,19 @@ def test_documents_without_id_stay(spark):
     assert sorted((r["text"], r["doc_id"]) for r in docs.collect()) == [(t, i) for t, i in zip(texts, [None, None, 7, 7])]
     mixed = corpus_pipeline.mix_sources(spark, docs, "unused").collect()
     assert {r["text"] for r in mixed} == set(texts) and len(mixed) <= 2 * len(texts)
+
+
+def test_unlabelled_documents_get_their_language(spark):
+    """Two invented languages that share no letters."""
+    rows = [(i, "bad dab cab " * 9 if i % 2 else "zox xyz oxo " * 9, None if i < 4 else "xb"[i % 2], "web", 1) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r["doc_id"]: r["lang"] for r in corpus_pipeline.known_language(spark, docs, "unused").collect()}
+    assert got == {i: "xb"[i % 2] for i in range(40)}
+
+
+def test_mix_of_repeated_rows(spark):
+    rows = [(1, "same words", None, "a", 1)] * 60 + [(i, f"other {i}", None, "b", 1) for i in range(2, 62)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "unused")
+    counts = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert abs(counts["a"] - 120) <= 1 and abs(counts["b"] - 60) <= 1
