@@ -20,6 +20,7 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,8 @@ SKIPPABLE_MAGIC = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
 #: Says in the seek table's footer that each frame has a checksum.
 HAS_CHECKSUMS = 0x80
-#: Distinct pieces of text whose ids a worker remembers before it starts anew.
-REMEMBERED = 800_000
+#: Distinct pieces of text whose ids a worker remembers. Beyond that, pieces not used since it last was so are forgotten.
+REMEMBERED = 500_000
 #: Characters of text whose new pieces are encoded together.
 GROUP = 1 << 20
 
@@ -64,6 +65,8 @@ class Encoder:
     BORDERS = re.compile(r"(?<=[^\W_])(?=[,.])|(?<=\S)(?=[ \n]\S)")
     #: Pairs of punctuation marks that form one token although a simple cut lies between them.
     PAIRS = (",,", "..", ",.", ".,")
+    #: Signs that never share a token with a letter or digit before them; an apostrophe may.
+    SIGNS = punctuation.replace("'", "")
     #: A comma or full stop that continues the signs before it.
     JOINED = re.compile(r"[^\w\s][,.]|_[,.]")
 
@@ -73,6 +76,7 @@ class Encoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.line_break = self._ids(["\n"])[0]
         self.remembered: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}  # what was remembered before that grew too large
         self.parted: set[str] = set()  # pieces with white space that a simple cut may have parted
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -81,6 +85,15 @@ class Encoder:
     def _learn(self, pieces: set[str]) -> None:
         """Remember the ids of new pieces."""
         self._judge(pieces)
+        known = pieces.intersection(self.older)
+        self.remembered.update((p, self.older[p]) for p in known)
+        pieces = pieces - known
+        # Signs after a word are tokens of their own, and the word is often known without them.
+        ended = {p: w for p in pieces if not p[-1].isalnum() and (w := p.rstrip(self.SIGNS)) != p and w[-1:].isalnum()}
+        if ended:
+            pieces = pieces.difference(ended)
+            parts = {*ended.values(), *(p[len(w) :] for p, w in ended.items())}
+            self._learn(parts.difference(self.remembered, pieces))
         lines = [p for p in pieces if "\n" not in p and not p[-1].isspace() and not p.removeprefix(" ")[0].isspace()]
         others = list(pieces.difference(lines))
         self.remembered.update(zip(others, self._ids(others)))
@@ -90,6 +103,7 @@ class Encoder:
             ends = [*breaks.tolist(), len(data)]
             begins = [0, *(end + width for end in ends[:-1])]
             self.remembered.update((p, data[a:b]) for p, a, b in zip(lines, begins, ends, strict=True))
+        self.remembered.update((p, self.remembered[w] + self.remembered[p[len(w) :]]) for p, w in ended.items())
 
     def _simple_pieces(self, text: str) -> list[str] | None:
         """The text cut at every space, line break, comma and full stop; None if one of them surely isn't a border."""
@@ -120,7 +134,7 @@ class Encoder:
                 others.append(split[i])
         new |= set().union(*others).difference(self.remembered)
         if len(self.remembered) + len(new) > REMEMBERED:
-            self.remembered, self.parted = {"": b""}, set()
+            self.older, self.remembered = self.remembered, {"": b""}
             new = set().union(*split) - {""}
         self._learn(new)
         for own in split:
