@@ -118,39 +118,32 @@ def unescape(text: Column) -> Column:
 
 
 def format_turns(conversations: DataFrame, key: str = "conv_id") -> DataFrame:
-    """Columns ``key``, formatted and loss_spans, from canonical turns.
+    """Columns ``key`` and segments, from canonical turns.
 
-    A turn reads ``<|im_start|>role``, a line break, the escaped text,
-    ``<|im_end|>`` and a line break. Roles are written URL-encoded, which leaves
-    usual names as they are. ``loss_spans`` lists (start, length) in characters of
-    each assistant text within ``formatted``.
+    ``segments`` is an array of (text, learned). Its texts joined are the formatted
+    conversation; the loss mask covers those where learned is true, which are the
+    assistant's texts. A turn reads ``<|im_start|>role``, a line break, the escaped
+    text, ``<|im_end|>`` and a line break. Roles are written URL-encoded, which leaves
+    usual names as they are.
     """
-    parts = F.transform(
-        "turns",
-        lambda t: F.struct(
-            F.concat(F.lit(TURN_START), F.url_encode(t["role"]), F.lit("\n")).alias("head"),
-            escape(t["text"]).alias("body"),
-            (t["role"] == LEARNED_ROLE).alias("learned"),
-        ),
-    )
-    tail = F.lit(f"{TURN_END}\n")
-
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.char_length(part["head"])
-        span = F.array(F.struct(start.alias("start"), F.char_length(part["body"]).alias("length")))
-        return F.struct(
-            (start + F.char_length(part["body"]) + len(TURN_END) + 1).alias("at"),
-            F.when(part["learned"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"),
+
+    def segment(text: Column, learned: Column) -> Column:
+        return F.struct(text.alias("text"), learned.alias("learned"))
+
+    def turn(t: Column) -> Column:
+        head = F.concat(F.lit(TURN_START), F.url_encode(t["role"]), F.lit("\n"))
+        return F.array(
+            segment(head, F.lit(False)),
+            segment(escape(t["text"]), t["role"] == LEARNED_ROLE),
+            segment(F.lit(f"{TURN_END}\n"), F.lit(False)),
         )
 
-    nothing = F.struct(
-        F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans")
-    )
-    return conversations.select(key, parts.alias("parts")).select(
-        key,
-        F.array_join(F.transform("parts", lambda p: F.concat(p["head"], p["body"], tail)), "").alias("formatted"),
-        F.aggregate("parts", nothing, add)["spans"].alias("loss_spans"),
-    )
+    return conversations.select(key, F.flatten(F.transform("turns", turn)).alias("segments"))
+
+
+def formatted_text(segments: str = "segments") -> Column:
+    """The whole formatted conversation."""
+    return F.array_join(F.transform(segments, lambda s: s["text"]), "")
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -165,8 +158,6 @@ def parse_turns(formatted: Column) -> Column:
     )
 
 
-def learned_text(formatted: str, loss_spans: str) -> Column:
+def learned_text(segments: str = "segments") -> Column:
     """All text under the loss mask, unescaped, in order."""
-    return F.array_join(
-        F.transform(loss_spans, lambda s: unescape(F.substring(formatted, s["start"] + 1, s["length"]))), ""
-    )
+    return F.array_join(F.transform(F.filter(segments, lambda s: s["learned"]), lambda s: unescape(s["text"])), "")

@@ -3,19 +3,18 @@
 For each language a suffix automaton is built over a sample of labelled text; it
 recognises every substring of the sample. A text is parsed into phrases, each the
 longest match that the automaton can still follow. Text in the sample's own
-language needs few, long phrases. The phrase count per character, times the
+language needs few, long phrases. The phrase count per byte, times the
 logarithm of the sample's length, estimates the cross-entropy between text and
 sample; the language with the lowest estimate wins.
 
-Texts are cut into strips that all automata read side by side, one character of
-every strip at a time, so whole texts are parsed in array operations.
+Texts are read as UTF-8 bytes, so every script keeps all its characters apart with
+a small alphabet. They are cut into strips that all automata read side by side, one
+byte of every strip at a time, so whole texts are parsed in array operations.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,8 +27,7 @@ UNKNOWN = "und"
 #: The sample of a language: at most so many excerpts of so many characters, each from another text.
 SAMPLE_EXCERPTS = 48
 EXCERPT_CHARS = 400
-#: Distinct characters the automata tell apart; rarer ones count as one.
-ALPHABET = 62
+#: Bytes in a strip.
 STRIP = 512
 #: Characters parsed at a time.
 BLOCK = 1 << 22
@@ -96,19 +94,19 @@ class Model:
 
     ``table[state + symbol]`` holds twice the next state's row, plus 1 where the
     current phrase ends before that symbol. Symbol 0 fills strips up and changes
-    nothing; symbol 1 stands for every character outside the alphabet.
+    nothing; symbol 1 stands for every byte that no sample holds.
     """
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.languages = [lang for lang, _ in samples]
-        folded = [text.lower() for _, text in samples]
-        common = [c for c, _ in Counter("".join(folded)).most_common(ALPHABET)]
-        self.symbols = np.ones(sys.maxunicode + 1, np.uint8)
-        self.symbols[[ord(c) for c in common]] = np.arange(2, len(common) + 2)
-        width = ALPHABET + 2
+        folded = [_bytes(text) for _, text in samples]
+        known = np.unique(np.concatenate(folded))  # at most 243, as UTF-8 never uses the other values
+        self.symbols = np.ones(256, np.uint8)
+        self.symbols[known] = np.arange(2, len(known) + 2)
+        width = len(known) + 2
         parts, self.starts, base = [], [], 0
         for text in folded:
-            steps = suffix_automaton(self.symbols[_codes(text)].tolist())
+            steps = suffix_automaton(self.symbols[text].tolist())
             start = [steps[0].get(c, 0) for c in range(width)]
             rows = np.tile((np.array(start, np.int64) + base) * width * 2 + 1, (len(steps), 1))
             for state, row in enumerate(steps):
@@ -123,7 +121,7 @@ class Model:
 
     def entropies(self, texts: list[str]) -> np.ndarray:
         """Cross-entropy estimate of each text (row) for each language (column)."""
-        codes = [self.symbols[_codes(t.lower())] for t in texts]
+        codes = [self.symbols[_bytes(t)] for t in texts]
         strips = np.array([-(-len(c) // STRIP) for c in codes])
         first = np.concatenate([[0], np.cumsum(strips)])
         grid = np.zeros((first[-1], STRIP), np.uint8)
@@ -140,8 +138,8 @@ class Model:
         return (total * self.weights[:, None] / np.maximum([len(c) for c in codes], 1)).T
 
 
-def _codes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+def _bytes(text: str) -> np.ndarray:
+    return np.frombuffer(text.lower().encode(), np.uint8)
 
 
 @lru_cache(maxsize=1)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kopeck.llm.storage import stored
-from kopeck.llm.text import text_or_empty
+from kopeck.llm.text import let, running_totals, text_or_empty
 
 #: A character that is never text; it marks the borders of matches.
 MARK = "\ufdd0"
@@ -159,25 +159,23 @@ def spans(text: Column, rule: Rule, order: int) -> Column:
     of the parts give the positions in characters.
     """
     marked = F.regexp_replace(text, f"({rule.head})({rule.value})", f"{MARK}$1{MARK}$2{MARK}")
-    parts = F.transform(
-        F.split(marked, MARK), lambda p, i: F.struct((i % 3).alias("part"), F.char_length(p).alias("length"))
-    )
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
 
-    def add(state: Column, part: Column) -> Column:
-        end = state["at"] + part["length"]
-        span = F.struct(
-            state["head_at"].alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind")
-        )
-        complete = (part["part"] == 2) & (part["length"] >= rule.least)
-        return F.struct(
-            end.alias("at"),
-            F.when(part["part"] == 1, state["at"]).otherwise(state["head_at"]).alias("head_at"),
-            F.when(complete, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"),
+    def found(ends: Column) -> Column:
+        """Every third part from the second on is a match's head, and the next one is its value."""
+
+        def span(i: Column) -> Column:
+            return F.struct(
+                F.get(ends, i - 2).alias("start"), F.lit(order).alias("order"), F.get(ends, i).alias("end"), F.lit(rule.kind).alias("kind")
+            )
+
+        values = F.filter(
+            F.sequence(F.lit(2), F.size(ends) - 1, F.lit(3)), lambda i: F.get(ends, i) - F.get(ends, i - 1) >= rule.least
         )
+        return F.transform(values, span)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("head_at"), none.alias("spans"))
-    return F.when(F.contains(marked, F.lit(MARK)), F.aggregate(parts, start, add)["spans"]).otherwise(none)
+    ends = running_totals(F.transform(F.split(marked, MARK), lambda p: F.char_length(p)))
+    return F.when(F.contains(marked, F.lit(MARK)), let(ends, found)).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

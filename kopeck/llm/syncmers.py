@@ -5,8 +5,9 @@ neighbouring words inside it are hashed; the run is chosen when its smallest pai
 is the first or the last. Whether a run is chosen depends on nothing but its own
 words, so the same passage yields the same anchors in every document, wherever it
 stands. Each character counts as a word in scripts written without spaces and in
-very long words, so texts without spaces have anchors like others. Anchors with their positions align passages of two texts; the smallest
-anchor hashes make a fingerprint of bounded size.
+very long words, so texts without spaces have anchors like others. Anchors with
+their positions align passages of two texts; the smallest anchor hashes make a
+fingerprint of bounded size.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kopeck.llm.text import text_or_empty
+from kopeck.llm.text import let, text_or_empty
 
 #: Words in a run.
 K = 5
@@ -32,11 +33,6 @@ SKETCH = 64
 HEX_DIGITS = 16
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed only once."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _words(text: Column) -> Column:
     is_ascii = F.octet_length(text) == F.char_length(text)
     spaced = F.when(is_ascii, text).otherwise(F.regexp_replace(text, UNSPACED, " $0 "))
@@ -47,7 +43,7 @@ def _words(text: Column) -> Column:
     def cut(word: Column) -> Column:
         return F.when(too_long(word), F.regexp_extract_all(word, F.lit("(?s)."), F.lit(0))).otherwise(F.array(word))
 
-    return _let(
+    return let(
         F.split(spaced, r"[\x20\x09-\x0D]+"),
         lambda words: F.when(F.exists(words, too_long), F.flatten(F.transform(words, cut))).otherwise(words),
     )
@@ -55,9 +51,9 @@ def _words(text: Column) -> Column:
 
 def _with_hashes(text: Column, use: Callable[[Column, Column], Column]) -> Column:
     """Apply ``use`` to the hashes of the text's words and of its pairs of neighbouring words."""
-    return _let(
+    return let(
         F.transform(_words(text), lambda w: F.xxhash64(w)),
-        lambda h: _let(F.zip_with(h, F.slice(h, 2, F.size(h)), lambda a, b: F.xxhash64(a, b)), lambda p: use(h, p)),
+        lambda h: let(F.zip_with(h, F.slice(h, 2, F.size(h)), lambda a, b: F.xxhash64(a, b)), lambda p: use(h, p)),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -35,3 +35,23 @@ def fold_ascii(text: Column) -> Column:
     """
     is_ascii = F.octet_length(text) == F.char_length(text)
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running_totals(values: Column) -> Column:
+    """The sums of the first 1, 2, 3 and so on items of an array of integers.
+
+    Round k adds to each item the one 2**k places before it, so the work grows
+    with n log n for n items.
+    """
+
+    def add(totals: Column, k: Column) -> Column:
+        moved = F.concat(F.array_repeat(F.lit(0), F.pow(F.lit(2), k).cast("int")), totals)
+        return F.zip_with(totals, F.slice(moved, F.lit(1), F.size(totals)), lambda a, b: a + b)
+
+    rounds = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int"))
+    return F.aggregate(rounds, values.cast("array<int>"), add)

@@ -1,6 +1,6 @@
 import pytest
 
-from kopeck.llm.chat import canonical_turns, format_turns, learned_text, parse_turns
+from kopeck.llm.chat import canonical_turns, format_turns, formatted_text, learned_text, parse_turns
 from pyspark.sql import functions as F
 
 # Made-up chats; some imitate the control strings of the format.
@@ -13,8 +13,8 @@ TURNS = [
 
 def read_back(records):
     output = format_turns(canonical_turns(records)).select(
-        "conv_id", "formatted", parse_turns(F.col("formatted")).alias("turns"), learned_text("formatted", "loss_spans").alias("learned")
-    )
+        "conv_id", formatted_text().alias("formatted"), learned_text().alias("learned")
+    ).withColumn("turns", parse_turns(F.col("formatted")))
     return {r["conv_id"]: r for r in output.collect()}
 
 
@@ -57,3 +57,12 @@ def test_odd_rows(spark):
     assert as_pairs(read_back(nothing)[1]) == []
     with pytest.raises(ValueError, match="no known conversation layout"):
         canonical_turns(spark.range(1))
+
+
+def test_very_long_conversation(spark):
+    """100,000 made-up turns; time must grow with their number, not with its square."""
+    role = F.when(F.col("id") % 2 == 0, "user").otherwise("assistant")
+    turns = spark.range(100_000).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), role.alias("role"), F.col("id").cast("string").alias("text"))
+    row = read_back(turns)[1]
+    assert [t["text"] for t in row["turns"]] == [str(i) for i in range(100_000)]
+    assert row["learned"] == "".join(str(i) for i in range(1, 100_000, 2))

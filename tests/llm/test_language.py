@@ -36,3 +36,23 @@ def test_odd_rows(odd_docs, no_docs):
     unlearned = identify(odd_docs, learn=F.lit(False)).select("lang_pred").distinct().collect()
     assert [r["lang_pred"] for r in unlearned] == ["und"]
     assert identify(no_docs, learn=F.lit(True)).count() == 0
+
+
+def test_languages_of_other_scripts(spark):
+    """Short samples written for this test, and other sentences of the same languages."""
+    samples = {
+        "zh": ["今天天气很好,我们去公园散步。", "他在北京的一所大学学习经济。", "这本书是我的老师送给我的。"],
+        "ja": ["今日は天気がいいので、公園を散歩します。", "彼は東京の大学で経済を勉強しています。", "この本は先生からもらいました。"],
+        "ru": ["Сегодня хорошая погода, и мы идём гулять в парк.", "Он изучает экономику в университете.", "Эту книгу мне подарил учитель."],
+        "el": ["Σήμερα ο καιρός είναι καλός και πάμε βόλτα στο πάρκο.", "Σπουδάζει οικονομικά στο πανεπιστήμιο.", "Αυτό το βιβλίο μου το έδωσε ο δάσκαλος."],
+        "en": ["The weather is fine today and we walk in the park.", "He studies economics at the university.", "My teacher gave me this book."],
+    }
+    new = {
+        "zh": "我们的老师今天在大学。", "ja": "先生は今日、大学にいます。", "ru": "Наш учитель сегодня в университете.",
+        "el": "Ο δάσκαλος είναι σήμερα στο πανεπιστήμιο.", "en": "Our teacher is at the university today.",
+    }
+    rows = [(i, text, lang) for lang, texts in samples.items() for i, text in enumerate(texts)]
+    rows += [(10, text, None) for text in new.values()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify(docs.withColumn("doc_id", F.col("text")), learn=F.col("lang").isNotNull()).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found if r["doc_id"] in new.values()} == {t: lang for lang, t in new.items()}
