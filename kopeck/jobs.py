@@ -501,6 +501,27 @@ def f101_copy_via_jdbc(
     return copy_via_jdbc(rows, url or derby_memory_url(unique_name("f101")), "DM_F101_ROUND_F")
 
 
+def turnover_in_database(
+    spark: SparkSession, sf_dir: str, month: str | dt.date = "2018-01-01", url: str | None = None
+) -> DataFrame:
+    """A month's daily turnover in a database table, brought up to date and read back by several tasks.
+
+    The table first holds the turnover up to the middle of the month. An upsert then
+    adds the days since and renews the others. ``url`` is as in ``f101_copy_via_jdbc``.
+    """
+    from kopeck.sources import jdbc
+
+    first, last = month_start(as_date(month)), month_end(as_date(month))
+    t = TableFolder(spark, sf_dir)
+    url = url or jdbc.derby_memory_url(unique_name("turnover"))
+    mart = daily_turnover(t.ft_posting_f, t.md_account_d, t.md_exchange_rate_d, first, last).checkpoint()
+    types = ", ".join(f"{n} {kind.upper()}" for n, kind in CONTRACTS["dm_account_turnover_f"].types.items() if "decimal" in kind)
+    table = "DM_ACCOUNT_TURNOVER_F"
+    jdbc.write_table(mart.where(F.col("oper_date") < F.lit(first + dt.timedelta(14))), url, table, types)
+    jdbc.upsert_table(mart, url, table, ["oper_date", "account_rk"], types)
+    return jdbc.read_table(spark, url, table, split_by="account_rk")
+
+
 # -------------------------------------------------------------- marts, DDL
 def refresh_marts(spark: SparkSession, sf_dir: str, month: str | dt.date = "2018-01-01") -> DataFrame:
     """Replace one month of the turnover mart, then that month's Form 101; returns the Form 101 rows."""
@@ -595,6 +616,19 @@ def load_posting_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     return wh.over("ft_posting_f", t.ft_posting_f)
 
 
+def withdraw_posting_delivery(spark: SparkSession, sf_dir: str, n: int = 7) -> DataFrame:
+    """The postings that change when delivery ``n`` is taken back after all deliveries were loaded."""
+    from kopeck.plans.audit import AuditLog
+    from kopeck.plans.corrections import withdraw_delivery
+    from kopeck.plans.loads import load_deliveries
+
+    t = TableFolder(spark, sf_dir)
+    wh = new_warehouse(spark)
+    audit = AuditLog(wh)
+    load_deliveries(wh, t.read("posting_delivery"), audit, source=t.ft_posting_f)
+    return withdraw_delivery(wh, t.read("posting_delivery"), n, audit, before=t.ft_posting_f)
+
+
 def extracts_to_f101(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Form 101 for every month, after loading all extracts and rebuilding both marts."""
     from kopeck.plans.audit import AuditLog

@@ -245,6 +245,18 @@ class Warehouse:
         merged = current.select(*c.columns).join(batch.select(*key), key, "left_anti").unionByName(batch)
         self.write_months(name, merged)
 
+    def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all rows with the given keys, in a table stored by month.
+
+        Keys without a new row are gone afterwards. ``rows`` hold no other keys.
+        """
+        c = CONTRACTS[name]
+        months = [r[0] for r in keys.select(month_of(c.period_column)).distinct().collect()]
+        if months:
+            current = self.read_folders(name, [f for f in self.folders(name) if month_of_folder(f) in months])
+            kept = current.join(keys.select(*c.key), list(c.key), "left_anti")
+            self.write_months(name, kept.unionByName(self._typed(name, rows)), clear=months)
+
     def over(self, name: str, source: DataFrame) -> DataFrame:
         """``source`` with the months that this warehouse holds in their place."""
         c = CONTRACTS[name]
