@@ -6,8 +6,8 @@ is the first or the last. Whether a run is chosen depends on nothing but its own
 words, so the same passage yields the same anchors in every document, wherever it
 stands. Each character counts as a word in scripts written without spaces and in
 very long words, so texts without spaces have anchors like others. Anchors with
-their positions align passages of two texts; the smallest anchor hashes make a
-fingerprint of bounded size.
+their positions align passages of two texts; a part of the anchor hashes makes a
+fingerprint.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ UNSPACED = (
     r"[\u0E00-\u109F\u1780-\u17FF\u1950-\u19DF\u1A20-\u1AAF\u3040-\u30FF\u31F0-\u31FF"
     r"\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 )
-#: Anchor hashes in a fingerprint.
+#: A fingerprint holds so many of the smallest anchor hashes, and all others below ``ALWAYS_KEPT``.
 SKETCH = 64
+#: A sixteenth of all hashes lie below, so fingerprints of long texts grow with them.
+ALWAYS_KEPT = 1 << 59
 HEX_DIGITS = 16
 
 
@@ -101,7 +103,7 @@ def align(pairs: DataFrame) -> DataFrame:
 
 
 def fingerprint(text: str | Column = "text") -> Column:
-    """The smallest anchor hashes of a text, joined as hex digits.
+    """Anchor hashes of a text, smallest first, joined as hex digits; see ``SKETCH`` for which.
 
     A text of fewer than ``K`` words is one anchor, and so is an empty or null one.
     """
@@ -111,8 +113,14 @@ def fingerprint(text: str | Column = "text") -> Column:
             F.transform(_positions(h, p), lambda i: _run_hash(h, p, i))
         ),
     )
-    smallest = F.slice(F.array_sort(F.array_distinct(hashes)), 1, SKETCH)
-    return F.array_join(F.transform(smallest, lambda v: F.lpad(F.hex(v), HEX_DIGITS, "0")), "")
+    # Without their sign, numbers and their hex digits have the same order.
+    ordered = F.array_sort(F.array_distinct(F.transform(hashes, lambda v: F.shiftrightunsigned(v, 1))))
+    kept = F.filter(ordered, lambda v, i: (i < SKETCH) | (v < ALWAYS_KEPT))
+    return F.array_join(F.transform(kept, lambda v: F.lpad(F.hex(v), HEX_DIGITS, "0")), "")
+
+
+def _hashes(fingerprint: str) -> Column:
+    return F.regexp_extract_all(F.col(fingerprint), F.lit(f".{{{HEX_DIGITS}}}"), F.lit(0))
 
 
 def likeness(a: str, b: str) -> Column:
@@ -120,9 +128,24 @@ def likeness(a: str, b: str) -> Column:
 
     0 where either fingerprint is null.
     """
-    def hashes(name: str) -> Column:
-        return F.regexp_extract_all(F.col(name), F.lit(f".{{{HEX_DIGITS}}}"), F.lit(0))
-
-    both = F.slice(F.array_sort(F.array_union(hashes(a), hashes(b))), 1, SKETCH)
-    shared = F.size(F.array_intersect(F.array_intersect(hashes(a), hashes(b)), both)) / F.size(both)
+    both = F.slice(F.array_sort(F.array_union(_hashes(a), _hashes(b))), 1, SKETCH)
+    shared = F.size(F.array_intersect(F.array_intersect(_hashes(a), _hashes(b)), both)) / F.size(both)
     return F.when(F.col(a) == F.col(b), 1.0).otherwise(F.coalesce(shared, F.lit(0.0)))
+
+
+def containment(part: str, whole: str) -> Column:
+    """Estimated share of the anchors of one text that another, perhaps much longer one has too, from their fingerprints.
+
+    Only hashes that the fingerprint of ``whole`` would hold are compared; 0 where
+    there are none or either fingerprint is null.
+    """
+    always = F.lit(f"{ALWAYS_KEPT:0{HEX_DIGITS}X}")
+
+    def share(theirs: Column) -> Column:
+        held_up_to = F.greatest(F.element_at(theirs, -1), always)
+        return let(
+            F.filter(_hashes(part), lambda v: (F.size(theirs) < SKETCH) | (v <= held_up_to)),
+            lambda own: F.try_divide(F.size(F.array_intersect(own, theirs)), F.size(own)),
+        )
+
+    return F.coalesce(F.when(F.col(part).isNotNull() & F.col(whole).isNotNull(), let(_hashes(whole), share)), F.lit(0.0))

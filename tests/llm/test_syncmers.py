@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from kopeck.llm.syncmers import K, align, anchors, fingerprint, likeness
+from kopeck.llm.syncmers import K, align, anchors, containment, fingerprint, likeness
 
 
 def test_anchors_do_not_depend_on_context(spark):
@@ -33,6 +33,31 @@ def test_likeness(spark):
     assert same == 1 and far == 0 and 0.3 < near < 0.7
 
 
+def test_likeness_is_that_of_all_anchors(spark):
+    """Estimates from fingerprints against the sets of all anchors, for texts of many lengths."""
+    rng = random.Random(5)
+    rows = []
+    for n in (40, 150, 200, 250, 1000, 6000):
+        words = [f"w{rng.random()}" for _ in range(n)]
+        rows.append((" ".join(words), " ".join(words[: n // 2] + [f"x{rng.random()}" for _ in range(n // 2)])))
+    docs = spark.createDataFrame(rows, "a string, b string")
+    found = docs.select(anchors("a"), anchors("b"), fingerprint("a").alias("f"), fingerprint("b").alias("g")).select("*", likeness("f", "g"))
+    for a, b, _, _, estimate in found.collect():
+        a, b = ({x["hash"] for x in side} for side in (a, b))
+        assert abs(estimate - len(a & b) / len(a | b)) < 0.2
+
+
+def test_passage_in_a_text_fifty_times_as_long(spark):
+    passage = " ".join(f"p{i}" for i in range(400))
+    around = [" ".join(f"{side}{i}" for i in range(10_000)) for side in "xy"]
+    rows = [(passage, f"{around[0]} {passage} {around[1]}", " ".join(around))]
+    docs = spark.createDataFrame(rows, "a string, b string, c string").select(*[fingerprint(c).alias(c) for c in "abc"])
+    inside, absent, null = docs.withColumn("n", F.lit(None).cast("string")).select(
+        containment("a", "b"), containment("a", "c"), containment("a", "n")
+    ).first()
+    assert inside > 0.8 and absent == null == 0
+
+
 def test_texts_without_spaces(spark):
     """Made-up texts; one changed character must leave most of a fingerprint as it is."""
     rng = random.Random(3)
