@@ -7,7 +7,7 @@ from kopeck.contracts import CONTRACTS, F101_COLUMNS
 from kopeck.jobs import new_warehouse
 from kopeck.plans.transfer import copy_via_jdbc, export_csv, import_csv, read_export, table_differences
 from kopeck.session import new_run_folder
-from kopeck.sources.delimited import data_files, read_legacy_delimited, write_cp866_csv, write_single_csv
+from kopeck.sources.delimited import data_files, read_legacy_delimited, read_text_csv, write_cp866_csv, write_csv_files, write_single_csv
 from kopeck.sources.jdbc import derby_memory_url
 
 
@@ -48,3 +48,19 @@ def test_cp866_and_utf8_files_read_alike(spark):
     by_enc = {(r._encoding, r.n): (r.name, r.code) for r in got}
     assert by_enc[("CP866", "1")] == by_enc[("UTF-8", "1")] == ("Расчеты в пути; счёт", "036")
     assert by_enc[("CP866", "2")][1] == "А"
+
+
+def test_exported_numbers_are_written_and_read_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 3000, numPartitions=3).selectExpr("id", "date'2018-01-01' as day")
+    write_csv_files(rows, f"{tmp_path}/parts")
+    assert len(data_files(spark, f"{tmp_path}/parts")) == 3
+    write_single_csv(rows, f"{tmp_path}/one")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        for folder in ("parts", "one"):
+            back = read_text_csv(spark, f"{tmp_path}/{folder}", schema="id bigint, day date")
+            assert back.rdd.getNumPartitions() > 3
+            assert back.exceptAll(rows).isEmpty() and back.count() == 3000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
