@@ -8,7 +8,7 @@ import pytest
 from kopeck.jobs import new_warehouse
 from kopeck.plans.audit import AuditLog
 from kopeck.plans.loads import load_extract
-from kopeck.sources.warehouse import KeyConflict, check_unique
+from kopeck.sources.warehouse import KeyConflict, check_unique, replace_by_key
 
 SCHEMA = "oper_date date, credit_account_rk bigint, debet_account_rk bigint, credit_amount decimal(19,2), debet_amount decimal(19,2)"
 EXTRACT_SCHEMA = "IDX bigint, OPER_DATE string, CREDIT_ACCOUNT_RK string, DEBET_ACCOUNT_RK string, CREDIT_AMOUNT string, DEBET_AMOUNT string"
@@ -83,3 +83,16 @@ def test_check_unique_lists_keys(spark):
     with pytest.raises(KeyConflict) as e:
         check_unique("t", df, ["k"])
     assert e.value.keys.collect() == [("1",)]
+
+
+def test_an_upsert_shuffles_the_rows_once_and_keeps_repeats_and_empty_keys(spark):
+    columns = "oper_date date, credit_account_rk bigint, debet_account_rk bigint, credit_amount decimal(19,2), debet_amount decimal(19,2)"
+    key = ["oper_date", "credit_account_rk", "debet_account_rk"]
+    day, one, two = dt.date(2018, 1, 5), D("1.00"), D("2.00")
+    current = spark.createDataFrame([(day, 1, 1, one, one), (day, 2, 2, one, one), (day, 2, 2, one, one), (day, None, 3, one, one)], columns)
+    batch = spark.createDataFrame([(day, 1, 1, two, two), (day, None, 3, two, two)], columns)
+    merged = replace_by_key(current, batch, key, "oper_date")
+    found = sorted((r["credit_account_rk"] or 0, r["credit_amount"]) for r in merged.collect())
+    assert found == [(0, one), (0, two), (1, two), (2, one), (2, one)]
+    plan = merged._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange ") == 1
