@@ -8,7 +8,7 @@ from decimal import Decimal as D
 from kopeck.contracts import CONTRACTS
 from kopeck.operators.comparison import surplus_by_bucket, surplus_rows
 from kopeck.plans.audit import table_status
-from kopeck.plans.turnover import active_accounts, postings_in_roubles, valuation_issues
+from kopeck.plans.turnover import active_accounts, daily_turnover, postings_in_roubles, valuation_issues
 from kopeck.sources.delimited import fits_cp866
 
 OPEN = dt.date(2999, 12, 31)
@@ -50,6 +50,28 @@ def test_valuation_issues(spark):
     ]
 
 
+def days_summed(df):
+    """How often a plan sums rows by day and account."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [oper_date")
+
+
+def test_turnover_with_several_versions_and_rates(spark):
+    rows = daily_turnover(*detail(spark), day("01-05"), day("02-01"))
+    assert sorted((f"{r['oper_date']:%m-%d}", r["account_rk"], r["cre_amt_rub"], r["deb_amt_rub"]) for r in rows.collect()) == [
+        ("01-05", 1, D(10), None), ("01-05", 2, None, D(600)), ("01-12", 2, D(121), D(242)), ("01-12", 3, None, None),
+        ("01-12", 4, None, D(4)), ("02-01", 1, None, D(7)), ("02-01", 2, D(7), None),
+    ]
+    assert days_summed(rows) == 1  # each sum holds every day and account in memory
+
+
+def test_turnover_of_versions_in_different_currencies(spark):
+    """The versions of account 3 count with 1 and with both dollar rates."""
+    postings, accounts, rates = detail(spark)
+    moved = table(spark, "ft_posting_f", [(day("01-09"), 3, 9, D(2), None), (day("01-10"), 3, 9, D(2), None), (day("01-11"), 3, 9, D(2), None)])
+    rows = daily_turnover(moved, accounts, rates, day("01-01"), day("01-31")).where("account_rk = 3").collect()
+    assert {r["oper_date"].day: r["cre_amt_rub"] for r in rows} == {9: D(2), 10: D(122), 11: D(244)}
+
+
 def test_active_accounts_of_every_range(spark):
     rng = random.Random(2)
     months = [dt.date(2017 + m // 12, m % 12 + 1, 1) for m in range(10, 18)]
