@@ -72,6 +72,10 @@ def test_turnover_of_versions_in_different_currencies(spark):
     assert {r["oper_date"].day: r["cre_amt_rub"] for r in rows} == {9: D(2), 10: D(122), 11: D(244)}
 
 
+def test_valuation_issues_sum_each_day_once(spark):
+    assert days_summed(valuation_issues(*detail(spark), day("01-05"), day("02-01"))) == 1
+
+
 def test_active_accounts_of_every_range(spark):
     rng = random.Random(2)
     months = [dt.date(2017 + m // 12, m % 12 + 1, 1) for m in range(10, 18)]
