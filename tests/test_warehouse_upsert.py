@@ -96,3 +96,21 @@ def test_an_upsert_shuffles_the_rows_once_and_keeps_repeats_and_empty_keys(spark
     assert found == [(0, one), (0, two), (1, two), (2, one), (2, one)]
     plan = merged._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     assert plan.count("Exchange ") == 1
+
+
+def test_replaced_keys_are_found_without_a_join(spark, monkeypatch):
+    wh = new_warehouse(spark)
+    january, february = dt.date(2018, 1, 5), dt.date(2018, 2, 5)
+    held = [(january, 1, 2, D(1), D(1)), (january, 3, 4, D(2), D(2)), (january, 5, None, D(3), D(3)), (february, 1, 2, D(4), D(4))]
+    wh.import_table("ft_posting_f", spark.createDataFrame(held, SCHEMA))
+    plans, write = [], wh.write_months
+
+    def noted(name, df, **options):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(name, df, **options)
+
+    monkeypatch.setattr(wh, "write_months", noted)
+    rows = spark.createDataFrame([(january, 1, 2, None, D(9)), (january, 3, 4, None, None), (january, 5, None, None, None), (february, 1, 2, None, None)], SCHEMA)
+    wh.replace_keys("ft_posting_f", rows, rows.where("debet_amount = 9"))
+    assert [tuple(r) for r in wh.read("ft_posting_f").orderBy("credit_account_rk").collect()] == [(january, 1, 2, None, D(9)), held[2]]
+    assert "Join" not in plans[0]  # a join would shuffle the whole table once more
