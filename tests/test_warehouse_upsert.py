@@ -8,7 +8,7 @@ import pytest
 from kopeck.jobs import new_warehouse
 from kopeck.plans.audit import AuditLog
 from kopeck.plans.loads import load_extract
-from kopeck.sources.warehouse import KeyConflict, check_unique, replace_by_key
+from kopeck.sources.warehouse import KeyConflict, check_unique, replace_by_key, split_by_key
 
 SCHEMA = "oper_date date, credit_account_rk bigint, debet_account_rk bigint, credit_amount decimal(19,2), debet_amount decimal(19,2)"
 EXTRACT_SCHEMA = "IDX bigint, OPER_DATE string, CREDIT_ACCOUNT_RK string, DEBET_ACCOUNT_RK string, CREDIT_AMOUNT string, DEBET_AMOUNT string"
@@ -114,3 +114,20 @@ def test_replaced_keys_are_found_without_a_join(spark, monkeypatch):
     wh.replace_keys("ft_posting_f", rows, rows.where("debet_amount = 9"))
     assert [tuple(r) for r in wh.read("ft_posting_f").orderBy("credit_account_rk").collect()] == [(january, 1, 2, None, D(9)), held[2]]
     assert "Join" not in plans[0]  # a join would shuffle the whole table once more
+
+
+def test_an_upsert_shuffles_only_rows_that_may_be_replaced(spark):
+    day, key = dt.date(2018, 1, 5), ["oper_date", "credit_account_rk", "debet_account_rk"]
+    held = spark.range(5000).selectExpr("date'2018-01-05' oper_date", "id credit_account_rk", "if(id = 7, null, 2) debet_account_rk", "id amount")
+    batch = held.where("id % 50 = 0").select(*key)
+    near, others = (part.select("credit_account_rk").collect() for part in split_by_key(held, batch, key, 100))
+    assert sorted(r[0] for r in near + others) == list(range(5000))
+    assert set(range(0, 5000, 50)) <= {r[0] for r in near}
+    assert len(near) < 1000
+
+    wh = new_warehouse(spark)
+    wh.import_table("ft_posting_f", held.selectExpr(*key, "amount credit_amount", "amount debet_amount"))
+    wh.upsert("ft_posting_f", spark.createDataFrame([(day, 1, 2, D(0), None), (day, 7, None, D(0), None)], SCHEMA))
+    found = wh.read("ft_posting_f")
+    assert found.count() == 5001 and found.where("debet_amount is null").count() == 2
+    assert found.where("credit_account_rk in (1, 7)").count() == 3
