@@ -9,6 +9,7 @@ from kopeck.contracts import CONTRACTS
 from kopeck.jobs import new_warehouse
 from kopeck.operators.comparison import surplus_rows
 from kopeck.operators.validity import changed_validity, expand_to_days
+from kopeck.plans import incremental
 from kopeck.plans.incremental import TablesBefore, refresh_form101, refresh_turnover
 from kopeck.plans.marts import rebuild_form101, rebuild_turnover
 from kopeck.plans.transfer import as_exact_text, checked_equal
@@ -120,3 +121,17 @@ def test_exact_text_and_equality(spark):
     assert checked_equal(table, table, ["v"]) is table
     with pytest.raises(ValueError, match="-12.5"):
         checked_equal(table, table.where("v is null or v != -12.5"), ["v"])
+
+
+def test_new_turnover_is_compared_only_with_stored_rows_that_may_match(spark, wh, monkeypatch):
+    compare, held = incremental.classify_changes, []
+
+    def noted(rows, stored, *columns):
+        held.append(stored.count())
+        return compare(rows, stored, *columns)
+
+    monkeypatch.setattr(incremental, "classify_changes", noted)
+    before = TablesBefore(wh)
+    wh.upsert("ft_posting_f", spark.createDataFrame([(day("02-05"), 1, 3, D(71), D(70))], CONTRACTS["ft_posting_f"].schema))
+    assert refresh_turnover(before, wh).count() == 1
+    assert 1 <= held[0] < wh.read_months("dm_account_turnover_f", day("02-01"), day("02-28")).count()
